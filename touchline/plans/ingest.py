@@ -250,11 +250,20 @@ def cross_partition_failures(valid: DataFrame, status: DataFrame, c: FeedContrac
 
 
 def resolve(feed: DataFrame, c: FeedContract, loaded_at: Column | None = None,
-            eligible_only: bool = True) -> IngestResult:
-    """Apply every landed batch of one dataset in landing order (set-based)."""
+            eligible_only: bool = True, materialize: bool = True) -> IngestResult:
+    """Apply every landed batch of one dataset in landing order (set-based).
+
+    With ``materialize`` the cleaned rows and the batch statuses are
+    checkpointed to the shared folder: they are the clean zone and the load
+    log of the pipeline, read several times by the status, the bronze and
+    the quarantine, and cutting lineage there keeps downstream plans small.
+    """
     key = list(BATCH_KEY)
     rk = replace_key(c)
     rows = prepare_rows(feed, c, eligible_only)
+    if materialize:
+        ensure_checkpoint_dir(feed.sparkSession)
+        rows = rows.checkpoint()
     valid = rows.where(F.col(ERROR_COLUMN).isNull())
     violations = local_violations(valid, c)
     counts = rows.groupBy(*key, LOAD_GAMEWEEK).agg(
@@ -277,9 +286,12 @@ def resolve(feed: DataFrame, c: FeedContract, loaded_at: Column | None = None,
                  .select(*key, F.lit(True).alias("applied")))
     batches = (status.join(survivors, key, "left")
                .withColumn("applied", F.coalesce("applied", F.lit(False))))
+    if materialize:
+        batches = batches.checkpoint()
+    survivors = batches.where(F.col("applied")).select(*key)
     if loaded_at is None:
         loaded_at = F.current_timestamp()
-    kept = rows.join(survivors.select(*key), key, "left_semi")
+    kept = rows.join(survivors, key, "left_semi")
     kept = _conform_types(kept, c).withColumn("ingested_at", loaded_at)
     storage = [k for k in rk if k not in c.bronze_columns()]
     bronze = kept.where(F.col(ERROR_COLUMN).isNull()).select(*c.bronze_columns(), *storage)
@@ -288,11 +300,11 @@ def resolve(feed: DataFrame, c: FeedContract, loaded_at: Column | None = None,
 
 
 def ingest_dataset(spark: SparkSession, source_dir: str, dataset: str,
-                   loaded_at: Column | None = None) -> IngestResult:
+                   loaded_at: Column | None = None, materialize: bool = True) -> IngestResult:
     """Resolve one dataset's landed feed into its bronze state."""
     c = contract(dataset)
     prepare_session(spark)
-    return resolve(read_feed(spark, source_dir, dataset), c, loaded_at)
+    return resolve(read_feed(spark, source_dir, dataset), c, loaded_at, materialize=materialize)
 
 
 def bronze_table(spark: SparkSession, source_dir: str, dataset: str,

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from touchline.plans import dimensions as dims
 from touchline.plans import facts, intermediate, marts, staging
 from touchline.plans.ingest import IngestResult, ingest_dataset
+from touchline.session import ensure_checkpoint_dir
 
 
 class Bronze:
@@ -55,10 +56,23 @@ class Bronze:
 
 
 class Warehouse:
-    """Every model of the warehouse, built lazily from bronze."""
+    """Every model of the warehouse, built lazily from bronze.
 
-    def __init__(self, bronze: Bronze):
+    With ``materialize`` the shared layers — dimensions, history and facts,
+    which several marts read — are checkpointed once to the shared folder,
+    as a warehouse stores them as tables, instead of being re-derived inside
+    every plan that reads them.
+    """
+
+    def __init__(self, bronze: Bronze, materialize: bool = True):
         self.bronze = bronze
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint()
 
     # staging
     @cached_property
@@ -112,41 +126,41 @@ class Warehouse:
 
     @cached_property
     def int_player_team_history(self) -> DataFrame:
-        return intermediate.int_player_team_history(self.stg_players)
+        return self._keep(intermediate.int_player_team_history(self.stg_players))
 
     # dimensions
     @cached_property
     def dim_season(self) -> DataFrame:
-        return dims.dim_season(self.int_season_spine)
+        return self._keep(dims.dim_season(self.int_season_spine))
 
     @cached_property
     def dim_gameweek(self) -> DataFrame:
-        return dims.dim_gameweek(self.int_gameweek_spine, self.dim_season)
+        return self._keep(dims.dim_gameweek(self.int_gameweek_spine, self.dim_season))
 
     @cached_property
     def dim_team(self) -> DataFrame:
-        return dims.dim_team(self.int_team_season_spine, self.dim_season)
+        return self._keep(dims.dim_team(self.int_team_season_spine, self.dim_season))
 
     @cached_property
     def dim_player(self) -> DataFrame:
-        return dims.dim_player(self.int_player_team_history, self.dim_team)
+        return self._keep(dims.dim_player(self.int_player_team_history, self.dim_team))
 
     @cached_property
     def dim_match(self) -> DataFrame:
-        return dims.dim_match(self.stg_matches, self.dim_team, self.dim_gameweek, self.dim_season)
+        return self._keep(dims.dim_match(self.stg_matches, self.dim_team, self.dim_gameweek, self.dim_season))
 
     # facts (full builds)
     @cached_property
     def fact_match_team_performance(self) -> DataFrame:
-        return facts.fact_match_team_performance(self.int_match_team_unpivoted, self.dim_team)
+        return self._keep(facts.fact_match_team_performance(self.int_match_team_unpivoted, self.dim_team))
 
     @cached_property
     def fact_player_match_performance(self) -> DataFrame:
-        return facts.fact_player_match_performance(self.stg_playermatchstats, self.dim_match, self.dim_player)
+        return self._keep(facts.fact_player_match_performance(self.stg_playermatchstats, self.dim_match, self.dim_player))
 
     @cached_property
     def fact_player_gameweek_snapshot(self) -> DataFrame:
-        return facts.fact_player_gameweek_snapshot(self.stg_playerstats, self.dim_gameweek, self.dim_player)
+        return self._keep(facts.fact_player_gameweek_snapshot(self.stg_playerstats, self.dim_gameweek, self.dim_player))
 
     # marts
     @cached_property
@@ -181,5 +195,6 @@ class Warehouse:
         return getattr(self, name)
 
 
-def warehouse_from_feeds(spark: SparkSession, source_dir: str, loaded_at: Column | None = None) -> Warehouse:
-    return Warehouse(Bronze.from_feeds(spark, source_dir, loaded_at))
+def warehouse_from_feeds(spark: SparkSession, source_dir: str, loaded_at: Column | None = None,
+                         materialize: bool = True) -> Warehouse:
+    return Warehouse(Bronze.from_feeds(spark, source_dir, loaded_at), materialize=materialize)

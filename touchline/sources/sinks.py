@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from touchline.plans.ingest import IngestResult, replace_key
 from touchline.sources.contracts import contract
@@ -60,22 +61,31 @@ def write_load(result: IngestResult, root: str) -> None:
                      quarantine_path(root, c.dataset), rk)
 
 
-def read_bronze(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """A bronze table in contract column order; partition columns restored."""
-    c = contract(dataset)
-    df = spark.read.parquet(bronze_path(root, dataset))
-    if c.gameweek_from_folder:
-        df = df.withColumn("gameweek", F.col("gameweek").cast("int"))
-    return df.select(*c.bronze_columns())
+def _read(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
 
 
-def read_bronze_with_keys(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+def read_bronze_with_keys(spark: SparkSession, root: str, dataset: str,
+                          schema: StructType | None = None) -> DataFrame:
     """A bronze table with its storage partition columns."""
-    return spark.read.parquet(bronze_path(root, dataset))
+    return _read(spark, bronze_path(root, dataset), schema)
+
+
+def read_bronze(spark: SparkSession, root: str, dataset: str, schema: StructType | None = None) -> DataFrame:
+    """A bronze table in contract column order."""
+    c = contract(dataset)
+    df = read_bronze_with_keys(spark, root, dataset, schema)
+    return df.select(*c.bronze_columns())
 
 
-def read_quarantine(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    df = spark.read.parquet(quarantine_path(root, dataset))
+def read_quarantine(spark: SparkSession, root: str, dataset: str, schema: StructType | None = None) -> DataFrame:
+    """Rejected rows with their reason; the partition markers are dropped."""
+    if schema is not None:
+        schema = StructType(list(schema.fields) + [StructField(MARKER, BooleanType())])
+    df = _read(spark, quarantine_path(root, dataset), schema)
     return df.where(~F.col(MARKER)).drop(MARKER)
 
 
