@@ -18,6 +18,7 @@ since a batch's status depends only on batches that landed before it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -140,7 +141,7 @@ def prepare_rows(feed: DataFrame, c: FeedContract, eligible_only: bool = True) -
     return rows.withColumn(ERROR_COLUMN, reason)
 
 
-def _conform_types(df: DataFrame, c: FeedContract) -> DataFrame:
+def conform_types(df: DataFrame, c: FeedContract) -> DataFrame:
     """Bronze storage types: parsed kickoff time, int folder gameweek."""
     for name in c.timestamp_columns:
         df = df.withColumn(name, parse_utc_timestamp(F.col(name)))
@@ -196,12 +197,19 @@ def local_violations(valid: DataFrame, c: FeedContract, include_kickoff: bool =
     return agg.select(*key, rule.alias("rule")).where(F.col("rule").isNotNull())
 
 
-def _order(prefix: str = "") -> Column:
-    """Total landing order of batches: time first, then the batch key."""
-    return F.struct(*[F.col(f"{prefix}{k}") for k in ("landed_at", "competition", "season", "gw_folder")])
+LANDING_ORDER = ("landed_at", "competition", "season", "gw_folder")
+# Order of a backfill: partitions season first, gameweeks ascending, each
+# competition's latest batch of a folder in turn.
+PARTITION_ORDER = ("season", LOAD_GAMEWEEK, "competition", "gw_folder", "landed_at")
 
 
-def cross_partition_failures(valid: DataFrame, status: DataFrame, c: FeedContract) -> DataFrame:
+def batch_order(order: Sequence[str] = LANDING_ORDER) -> Column:
+    """Total order in which batches apply (landing time first by default)."""
+    return F.struct(*[F.col(k) for k in order])
+
+
+def cross_partition_failures(valid: DataFrame, status: DataFrame, c: FeedContract,
+                             order: Sequence[str] = LANDING_ORDER) -> DataFrame:
     """Batches holding a match id that another key had loaded when they landed.
 
     ``status`` has one row per batch with the batch key, the replace key and
@@ -217,6 +225,8 @@ def cross_partition_failures(valid: DataFrame, status: DataFrame, c: FeedContrac
     key = list(BATCH_KEY)
     rk = replace_key(c)
     ids = valid.select(*key, *[k for k in rk if k not in key], "match_id").distinct()
+    if LOAD_GAMEWEEK not in ids.columns:
+        ids = ids.withColumn(LOAD_GAMEWEEK, folder_gameweek("gw_folder"))
     rk_struct = F.struct(*[F.col(k) for k in rk])
     shared = (ids.groupBy("match_id")
               .agg(F.min(rk_struct).alias("_lo"), F.max(rk_struct).alias("_hi"))
@@ -227,14 +237,14 @@ def cross_partition_failures(valid: DataFrame, status: DataFrame, c: FeedContrac
     if cand.isEmpty():
         return none
     ensure_checkpoint_dir(valid.sparkSession)
-    cand = cand.withColumn("_seq", _order()).checkpoint()
+    cand = cand.withColumn("_seq", batch_order(order)).checkpoint()
     other = cand.select(*[F.col(k).alias(f"o_{k}") for k in cand.columns])
     failed = none
     previous = None
     while True:
         current = (status.join(failed.withColumn("_x", F.lit(True)), key, "left")
                    .where(~(F.col("local_failed") | F.coalesce("_x", F.lit(False)))))
-        active = (current.withColumn("_seq", _order())
+        active = (current.withColumn("_seq", batch_order(order))
                   .withColumn("_next", F.lead("_seq").over(Window.partitionBy(*rk).orderBy("_seq")))
                   .select(*[F.col(k).alias(f"a_{k}") for k in key], F.col("_next").alias("a_next")))
         differs = reduce(lambda a, b: a | b, [F.col(k) != F.col(f"o_{k}") for k in rk])
@@ -250,7 +260,8 @@ def cross_partition_failures(valid: DataFrame, status: DataFrame, c: FeedContrac
 
 
 def resolve(feed: DataFrame, c: FeedContract, loaded_at: Column | None = None,
-            eligible_only: bool = True, materialize: bool = True) -> IngestResult:
+            eligible_only: bool = True, materialize: bool = True,
+            order: Sequence[str] = LANDING_ORDER) -> IngestResult:
     """Apply every landed batch of one dataset in landing order (set-based).
 
     With ``materialize`` the cleaned rows and the batch statuses are
@@ -274,12 +285,12 @@ def resolve(feed: DataFrame, c: FeedContract, loaded_at: Column | None = None,
     status = (counts.join(violations, key, "left")
               .withColumn("local_failed", F.col("rule").isNotNull()))
     if c.unique_match_id:
-        cross = cross_partition_failures(valid, status, c).withColumn("_cross", F.lit(True))
+        cross = cross_partition_failures(valid, status, c, order).withColumn("_cross", F.lit(True))
         status = (status.join(cross, key, "left")
                   .withColumn("rule", F.coalesce("rule", F.when(F.col("_cross"), F.lit(RULE_OTHER_PARTITION))))
                   .drop("_cross"))
     status = status.withColumn("failed", F.col("rule").isNotNull()).drop("local_failed")
-    win = Window.partitionBy(*rk).orderBy(_order().desc())
+    win = Window.partitionBy(*rk).orderBy(batch_order(order).desc())
     survivors = (status.where(~F.col("failed"))
                  .withColumn("_rn", F.row_number().over(win))
                  .where(F.col("_rn") == 1)
@@ -292,7 +303,7 @@ def resolve(feed: DataFrame, c: FeedContract, loaded_at: Column | None = None,
     if loaded_at is None:
         loaded_at = F.current_timestamp()
     kept = rows.join(survivors, key, "left_semi")
-    kept = _conform_types(kept, c).withColumn("ingested_at", loaded_at)
+    kept = conform_types(kept, c).withColumn("ingested_at", loaded_at)
     storage = [k for k in rk if k not in c.bronze_columns()]
     bronze = kept.where(F.col(ERROR_COLUMN).isNull()).select(*c.bronze_columns(), *storage)
     quarantine = kept.where(F.col(ERROR_COLUMN).isNotNull()).select(*c.bronze_columns(), *storage, ERROR_COLUMN)
