@@ -28,7 +28,6 @@ from touchline.plans.load import write_and_check
 from touchline.plans.warehouse import Bronze, Warehouse
 from touchline.session import ensure_checkpoint_dir
 from touchline.sources.contracts import DATASETS, contract
-from touchline.sources.feeds import table_path
 from touchline.sources.sinks import bronze_exists, read_bronze, write_partitions
 
 STATE_BUCKETS = 64
@@ -38,8 +37,9 @@ def feed_stream(spark: SparkSession, source_dir: str, dataset_or_table: str,
                 files_per_trigger: int | None = None) -> DataFrame:
     """A feed folder as a stream of landed files (one table's files only)."""
     table = contract(dataset_or_table).table if dataset_or_table in DATASETS else dataset_or_table
-    schema = spark.read.parquet(table_path(source_dir, table)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    pattern = f"{table}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source_dir)
