@@ -30,7 +30,7 @@ from touchline.functions.columns import (
     parse_utc_timestamp,
     validation_reason,
 )
-from touchline.session import ensure_checkpoint_dir, prepare_session
+from touchline.session import prepare_session, stage
 from touchline.sources.contracts import (
     BATCH_KEY,
     PER_GAMEWEEK,
@@ -166,35 +166,46 @@ def row_rules(c: FeedContract) -> list[tuple[str, Column]]:
     return rules
 
 
-def local_violations(valid: DataFrame, c: FeedContract, include_kickoff: bool = True) -> DataFrame:
-    """Per batch, the first rule its valid rows break that needs no other batch.
+def batch_status(rows: DataFrame, c: FeedContract, include_kickoff: bool = True) -> DataFrame:
+    """One row per batch: distinct, valid and rejected counts and the first
+    rule its valid rows break without looking at other batches (or null).
 
-    Output: batch key and ``rule``, only for batches that break something.
-    A repeated match id is checked before the row rules.
+    Counts and rule flags come out of one aggregation; for datasets with
+    unique match ids it runs in two levels — per (batch, id), then per
+    batch — so a large batch shuffles only partial aggregates.  A repeated
+    match id is checked before the row rules.
     """
     key = list(BATCH_KEY)
+    is_valid = F.col(ERROR_COLUMN).isNull()
     rules = [(n, cond) for n, cond in row_rules(c) if include_kickoff or n != RULE_KICKOFF]
     names = [f"_r{i}" for i in range(len(rules))]
-    row_flags = [F.max(F.coalesce(cond, F.lit(False)).cast("int")).alias(n)
-                 for n, (_, cond) in zip(names, rules)]
+    flags = [F.max(F.coalesce(is_valid & cond, F.lit(False)).cast("int")).alias(n)
+             for n, (_, cond) in zip(names, rules)]
+    counts = [F.count(F.lit(1)).alias("rows_distinct"), F.count_if(is_valid).alias("rows_valid")]
     ordered: list[tuple[str, Column]] = []
     if c.unique_match_id:
-        # Two-level aggregation: per (batch, id) first, then per batch, so a
-        # large batch shuffles only partial aggregates.
-        per_id = valid.groupBy(*key, "match_id").agg(F.count(F.lit(1)).alias("_n"), *row_flags)
-        agg = per_id.groupBy(*key).agg(
-            F.max((F.col("_n") > 1).cast("int")).alias("_dup"),
+        per_id = rows.groupBy(*key, LOAD_GAMEWEEK, "match_id").agg(*counts, *flags)
+        agg = per_id.groupBy(*key, LOAD_GAMEWEEK).agg(
+            F.sum("rows_distinct").alias("rows_distinct"), F.sum("rows_valid").alias("rows_valid"),
+            F.max((F.col("rows_valid") > 1).cast("int")).alias("_dup"),
             *[F.max(n).alias(n) for n in names])
         ordered.append((RULE_DUPLICATE_ID, F.col("_dup") == 1))
-    elif rules:
-        agg = valid.groupBy(*key).agg(*row_flags)
     else:
-        return valid.select(*key, F.lit(None).cast("string").alias("rule")).where(F.lit(False))
+        agg = rows.groupBy(*key, LOAD_GAMEWEEK).agg(*counts, *flags)
     ordered += [(name, F.col(n) == 1) for n, (name, _) in zip(names, rules)]
-    rule = None
-    for name, cond in ordered:
-        rule = F.when(cond, F.lit(name)) if rule is None else rule.when(cond, F.lit(name))
-    return agg.select(*key, rule.alias("rule")).where(F.col("rule").isNotNull())
+    rule = F.lit(None).cast("string")
+    for name, cond in reversed(ordered):
+        rule = F.when(cond, F.lit(name)).otherwise(rule)
+    return agg.select(*key, LOAD_GAMEWEEK, F.col("rows_distinct").cast("bigint").alias("rows_distinct"),
+                      F.col("rows_valid").cast("bigint").alias("rows_valid"),
+                      (F.col("rows_distinct") - F.col("rows_valid")).cast("bigint").alias("rows_rejected"),
+                      rule.alias("rule"))
+
+
+def local_violations(valid: DataFrame, c: FeedContract, include_kickoff: bool = True) -> DataFrame:
+    """Batch key and first broken rule of the batches that break one."""
+    status = batch_status(valid, c, include_kickoff)
+    return status.select(*BATCH_KEY, "rule").where(F.col("rule").isNotNull())
 
 
 LANDING_ORDER = ("landed_at", "competition", "season", "gw_folder")
@@ -236,8 +247,7 @@ def cross_partition_failures(valid: DataFrame, status: DataFrame, c: FeedContrac
     none = status.select(*key).where(F.lit(False))
     if cand.isEmpty():
         return none
-    ensure_checkpoint_dir(valid.sparkSession)
-    cand = cand.withColumn("_seq", batch_order(order)).checkpoint()
+    cand = stage(cand.withColumn("_seq", batch_order(order)), "shared-ids")
     other = cand.select(*[F.col(k).alias(f"o_{k}") for k in cand.columns])
     failed = none
     previous = None
@@ -252,8 +262,8 @@ def cross_partition_failures(valid: DataFrame, status: DataFrame, c: FeedContrac
                 .where(differs & (F.col("o__seq") < F.col("_seq")))
                 .join(active, [F.col(f"o_{k}") == F.col(f"a_{k}") for k in key])
                 .where(F.col("a_next").isNull() | (F.col("_seq") < F.col("a_next")))
-                .select(*key).distinct()
-                .checkpoint())
+                .select(*key).distinct())
+        hits = stage(hits, "cross-failures")
         if previous is not None and hits.exceptAll(previous).isEmpty() and previous.exceptAll(hits).isEmpty():
             return hits
         previous = failed = hits
@@ -264,26 +274,19 @@ def resolve(feed: DataFrame, c: FeedContract, loaded_at: Column | None = None,
             order: Sequence[str] = LANDING_ORDER) -> IngestResult:
     """Apply every landed batch of one dataset in landing order (set-based).
 
-    With ``materialize`` the cleaned rows and the batch statuses are
-    checkpointed to the shared folder: they are the clean zone and the load
-    log of the pipeline, read several times by the status, the bronze and
-    the quarantine, and cutting lineage there keeps downstream plans small.
+    With ``materialize`` the cleaned rows and the batch statuses are written
+    as tables in the shared folder: they are the clean zone and the load log
+    of the pipeline, read several times by the status, the bronze, the
+    quarantine and the checks.  Without it everything stays lazy, which
+    suits a job that reads the bronze table once.
     """
     key = list(BATCH_KEY)
     rk = replace_key(c)
     rows = prepare_rows(feed, c, eligible_only)
     if materialize:
-        ensure_checkpoint_dir(feed.sparkSession)
-        rows = rows.checkpoint()
+        rows = stage(rows, f"rows-{c.dataset}")
     valid = rows.where(F.col(ERROR_COLUMN).isNull())
-    violations = local_violations(valid, c)
-    counts = rows.groupBy(*key, LOAD_GAMEWEEK).agg(
-        F.count(F.lit(1)).alias("rows_distinct"),
-        F.count_if(F.col(ERROR_COLUMN).isNull()).alias("rows_valid"),
-        F.count_if(F.col(ERROR_COLUMN).isNotNull()).alias("rows_rejected"),
-    )
-    status = (counts.join(violations, key, "left")
-              .withColumn("local_failed", F.col("rule").isNotNull()))
+    status = batch_status(rows, c).withColumn("local_failed", F.col("rule").isNotNull())
     if c.unique_match_id:
         cross = cross_partition_failures(valid, status, c, order).withColumn("_cross", F.lit(True))
         status = (status.join(cross, key, "left")
@@ -298,7 +301,7 @@ def resolve(feed: DataFrame, c: FeedContract, loaded_at: Column | None = None,
     batches = (status.join(survivors, key, "left")
                .withColumn("applied", F.coalesce("applied", F.lit(False))))
     if materialize:
-        batches = batches.checkpoint()
+        batches = stage(batches, f"batches-{c.dataset}")
     survivors = batches.where(F.col("applied")).select(*key)
     if loaded_at is None:
         loaded_at = F.current_timestamp()

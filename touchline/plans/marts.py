@@ -97,11 +97,14 @@ def mart_player_form(fact: DataFrame, dim_player: DataFrame, window_rows: int =
         F.sum("xa").alias("expected_assists"),
         F.sum(F.col("goals") + F.col("assists")).alias("goal_involvements"),
     )
-    w = (Window.partitionBy("player_sk").orderBy("gameweek")
+    # Rows without a version each get their own window partition (their
+    # grouping key is unique per season and gameweek), so no single task
+    # ever holds all of them.
+    lone = F.when(F.col("player_sk").isNull(), F.struct("season", "gameweek"))
+    w = (Window.partitionBy("player_sk", lone).orderBy("gameweek")
          .rowsBetween(-(window_rows - 1), Window.currentRow))
-    known = agg.where(F.col("player_sk").isNotNull()).withColumn("rolling_3_gw_goals", F.sum("goals").over(w))
-    unknown = agg.where(F.col("player_sk").isNull()).withColumn("rolling_3_gw_goals", F.lit(None).cast("bigint"))
-    return known.unionByName(unknown).select(*MART_PLAYER_FORM_COLUMNS)
+    rolling = F.when(F.col("player_sk").isNotNull(), F.sum("goals").over(w))
+    return agg.withColumn("rolling_3_gw_goals", rolling).select(*MART_PLAYER_FORM_COLUMNS)
 
 
 # Season totals of the player summary: output name → fact column.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from touchline.plans import dimensions as dims
 from touchline.plans import facts, intermediate, marts, staging
 from touchline.plans.ingest import IngestResult, ingest_dataset
-from touchline.session import ensure_checkpoint_dir
+from touchline.session import stage
 
 
 class Bronze:
@@ -33,9 +33,11 @@ class Bronze:
 
         def load(dataset: str) -> DataFrame:
             if dataset not in results:
-                results[dataset] = ingest_dataset(spark, source_dir, dataset, loaded_at)
+                results[dataset] = ingest_dataset(spark, source_dir, dataset, loaded_at, materialize=False)
             res = results[dataset]
-            return res.bronze.select(*res.contract.bronze_columns())
+            # One table per dataset: the resolution runs once, every model
+            # reads the written bronze.
+            return stage(res.bronze.select(*res.contract.bronze_columns()), f"bronze-{dataset}")
 
         return cls(load)
 
@@ -58,21 +60,20 @@ class Bronze:
 class Warehouse:
     """Every model of the warehouse, built lazily from bronze.
 
-    With ``materialize`` the shared layers — dimensions, history and facts,
-    which several marts read — are checkpointed once to the shared folder,
-    as a warehouse stores them as tables, instead of being re-derived inside
-    every plan that reads them.
+    With ``materialize`` the shared layers — history, the team, player and
+    match dimensions and the facts, which several marts read — are written
+    once as tables in the shared folder, as a warehouse stores them, instead
+    of being re-derived inside every plan that reads them.
     """
 
     def __init__(self, bronze: Bronze, materialize: bool = True):
         self.bronze = bronze
         self.materialize = materialize
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if not self.materialize:
             return df
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint()
+        return stage(df, name)
 
     # staging
     @cached_property
@@ -126,41 +127,41 @@ class Warehouse:
 
     @cached_property
     def int_player_team_history(self) -> DataFrame:
-        return self._keep(intermediate.int_player_team_history(self.stg_players))
+        return self._keep(intermediate.int_player_team_history(self.stg_players), "int_player_team_history")
 
     # dimensions
     @cached_property
     def dim_season(self) -> DataFrame:
-        return self._keep(dims.dim_season(self.int_season_spine))
+        return dims.dim_season(self.int_season_spine)
 
     @cached_property
     def dim_gameweek(self) -> DataFrame:
-        return self._keep(dims.dim_gameweek(self.int_gameweek_spine, self.dim_season))
+        return dims.dim_gameweek(self.int_gameweek_spine, self.dim_season)
 
     @cached_property
     def dim_team(self) -> DataFrame:
-        return self._keep(dims.dim_team(self.int_team_season_spine, self.dim_season))
+        return self._keep(dims.dim_team(self.int_team_season_spine, self.dim_season), "dim_team")
 
     @cached_property
     def dim_player(self) -> DataFrame:
-        return self._keep(dims.dim_player(self.int_player_team_history, self.dim_team))
+        return self._keep(dims.dim_player(self.int_player_team_history, self.dim_team), "dim_player")
 
     @cached_property
     def dim_match(self) -> DataFrame:
-        return self._keep(dims.dim_match(self.stg_matches, self.dim_team, self.dim_gameweek, self.dim_season))
+        return self._keep(dims.dim_match(self.stg_matches, self.dim_team, self.dim_gameweek, self.dim_season), "dim_match")
 
     # facts (full builds)
     @cached_property
     def fact_match_team_performance(self) -> DataFrame:
-        return self._keep(facts.fact_match_team_performance(self.int_match_team_unpivoted, self.dim_team))
+        return self._keep(facts.fact_match_team_performance(self.int_match_team_unpivoted, self.dim_team), "fact_match_team_performance")
 
     @cached_property
     def fact_player_match_performance(self) -> DataFrame:
-        return self._keep(facts.fact_player_match_performance(self.stg_playermatchstats, self.dim_match, self.dim_player))
+        return self._keep(facts.fact_player_match_performance(self.stg_playermatchstats, self.dim_match, self.dim_player), "fact_player_match_performance")
 
     @cached_property
     def fact_player_gameweek_snapshot(self) -> DataFrame:
-        return self._keep(facts.fact_player_gameweek_snapshot(self.stg_playerstats, self.dim_gameweek, self.dim_player))
+        return self._keep(facts.fact_player_gameweek_snapshot(self.stg_playerstats, self.dim_gameweek, self.dim_player), "fact_player_gameweek_snapshot")
 
     # marts
     @cached_property

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -74,6 +74,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+_RUN_ID = uuid.uuid4().hex[:12]
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared root and read it back.
+
+    This is how jobs cut lineage: the plan runs once, the result survives the
+    loss of any executor (it lives on shared storage), and readers get column
+    pruning and filter pushdown.  Each call writes a new folder owned by this
+    process's run.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/_staged/{_RUN_ID}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root owned by one job run."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.plans.ingest import ERROR_COLUMN, IngestResult, replace_key, resolve
 from touchline.plans.load import write_and_check
 from touchline.plans.warehouse import Bronze, Warehouse
-from touchline.session import ensure_checkpoint_dir
+from touchline.session import ensure_checkpoint_dir, stage
 from touchline.sources.contracts import DATASETS, contract
 from touchline.sources.sinks import bronze_exists, read_bronze, write_partitions
 
@@ -126,7 +126,7 @@ def latest_state_stream(spark: SparkSession, source_dir: str, state_path: str, c
         else:
             merged = incoming
         # Cut lineage before overwriting the buckets this plan reads.
-        merged = latest_versions(merged).checkpoint()
+        merged = stage(latest_versions(merged), "match-state")
         write_partitions(merged, state_path, ["_bucket"])
 
     return run_to_end(feed_stream(spark, source_dir, "matches"), handle, checkpoint)
@@ -161,7 +161,7 @@ def league_table_stream(spark: SparkSession, source_dir: str, root: str, teams:
         seasons = batch.select("season").distinct()
         matches = read_bronze(spark, root, "matches", result.bronze.schema).join(seasons, "season", "left_semi")
         wh = Warehouse(Bronze.from_tables({"matches": matches, "teams": teams}))
-        table = wh.mart_team_season_summary.select(*LEAGUE_TABLE_COLUMNS).checkpoint()
+        table = stage(wh.mart_team_season_summary.select(*LEAGUE_TABLE_COLUMNS), "league-table")
         write_partitions(table, table_path_out, ["season"])
 
     return run_to_end(feed_stream(spark, source_dir, "matches"), handle, checkpoint)
