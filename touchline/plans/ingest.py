@@ -141,6 +141,15 @@ def prepare_rows(feed: DataFrame, c: FeedContract, eligible_only: bool = True) -
     return rows.withColumn(ERROR_COLUMN, reason)
 
 
+def split_required(df: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected): a row is rejected when a required column present in
+    it is null; rejected rows carry ``_validation_error``."""
+    present = [c for c in required if c in df.columns]
+    tagged = df.withColumn(ERROR_COLUMN, validation_reason(present))
+    return (tagged.where(F.col(ERROR_COLUMN).isNull()).drop(ERROR_COLUMN),
+            tagged.where(F.col(ERROR_COLUMN).isNotNull()))
+
+
 def conform_types(df: DataFrame, c: FeedContract) -> DataFrame:
     """Bronze storage types: parsed kickoff time, int folder gameweek."""
     for name in c.timestamp_columns:

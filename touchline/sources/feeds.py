@@ -32,3 +32,14 @@ def read_feed(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
 def read_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landed raw files: path, keys, content type, whole body, time."""
     return read_table(spark, source_dir, "landed_files")
+
+
+def read_csv_bodies(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """CSV files on storage as (file_path, body): one row per whole file.
+
+    Files are read in parallel with the text source in whole-file mode, so
+    a body can then be parsed like a landed file, each file bound by its own
+    header.
+    """
+    df = spark.read.text(paths, wholetext=True)
+    return df.select(df["_metadata.file_path"].alias("file_path"), df["value"].alias("body"))

@@ -95,3 +95,55 @@ def bronze_exists(spark: SparkSession, root: str, dataset: str) -> bool:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(path)
 
+
+
+def read_partition(spark: SparkSession, path: str, **keys: object) -> DataFrame:
+    """One partition of a partitioned Parquet table (pruned at listing time)."""
+    df = spark.read.parquet(path)
+    for name, value in keys.items():
+        df = df.where(F.col(name) == F.lit(value))
+    return df
+
+
+def register_bronze(spark: SparkSession, root: str, dataset: str, database: str = "bronze") -> str:
+    """Expose a bronze folder as a named catalog table partitioned like its files.
+
+    The table is created if absent (its schema comes from the files) and its
+    partitions are discovered, so SQL users can read ``bronze.<dataset>``.
+    """
+    c = contract(dataset)
+    keys = ["competition", "season"] + (["load_gameweek"] if c.replace == "gameweek" else [])
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    name = f"{database}.{dataset}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
+              f"PARTITIONED BY ({', '.join(keys)}) LOCATION '{bronze_path(root, dataset)}'")
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+    return name
+
+
+def insert_by_name(df: DataFrame, schema: StructType) -> DataFrame:
+    """Conform rows of an older or newer contract version to a table schema.
+
+    Columns are matched by name; a column the rows lack becomes a typed null,
+    and columns the table lacks are dropped.
+    """
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+    """Publish a model as a temporary view, or rebuild it as a table at ``path``."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if path is None:
+        raise ValueError("a table needs a path")
+    df.write.mode("overwrite").parquet(path)
+    out = df.sparkSession.read.parquet(path)
+    out.createOrReplaceTempView(name)
+    return out
