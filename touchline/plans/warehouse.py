@@ -27,17 +27,21 @@ class Bronze:
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_feeds(cls, spark: SparkSession, source_dir: str, loaded_at: Column | None = None) -> "Bronze":
-        """Bronze as the state after applying every landed batch in order."""
+    def from_feeds(cls, spark: SparkSession, source_dir: str, loaded_at: Column | None = None,
+                   stage_tables: bool = True) -> "Bronze":
+        """Bronze as the state after applying every landed batch in order.
+
+        With ``stage_tables`` each dataset's bronze is written once to the
+        shared folder and every model reads that table.
+        """
         results: dict[str, IngestResult] = {}
 
         def load(dataset: str) -> DataFrame:
             if dataset not in results:
                 results[dataset] = ingest_dataset(spark, source_dir, dataset, loaded_at, materialize=False)
             res = results[dataset]
-            # One table per dataset: the resolution runs once, every model
-            # reads the written bronze.
-            return stage(res.bronze.select(*res.contract.bronze_columns()), f"bronze-{dataset}")
+            bronze = res.bronze.select(*res.contract.bronze_columns())
+            return stage(bronze, f"bronze-{dataset}") if stage_tables else bronze
 
         return cls(load)
 
@@ -197,5 +201,12 @@ class Warehouse:
 
 
 def warehouse_from_feeds(spark: SparkSession, source_dir: str, loaded_at: Column | None = None,
-                         materialize: bool = True) -> Warehouse:
-    return Warehouse(Bronze.from_feeds(spark, source_dir, loaded_at), materialize=materialize)
+                         materialize: bool = False, stage_bronze: bool = True) -> Warehouse:
+    """All models over bronze resolved from the landed feeds.
+
+    Bronze is written once per dataset; the models above it stay lazy by
+    default, since one query reads each of them once or twice and AQE reuses
+    identical shuffles within a plan.  ``materialize`` writes the shared
+    layers too, for jobs that read many models.
+    """
+    return Warehouse(Bronze.from_feeds(spark, source_dir, loaded_at, stage_bronze), materialize=materialize)
