@@ -34,8 +34,8 @@ def stream_ingest_feeds(spark: SparkSession, source_dir: str, root: str | None =
             loaded = read_bronze(spark, root, dataset).agg(F.count(F.lit(1)).alias("rows_loaded"))
             quarantined = (spark.read.parquet(quarantine_path(root, dataset)).where(~F.col("_marker"))
                            .agg(F.count(F.lit(1)).alias("rows_quarantined")))
-            part = (loaded.select("rows_loaded", F.lit(1).alias("_k"))
-                    .join(quarantined.select("rows_quarantined", F.lit(1).alias("_k")), "_k").drop("_k"))
+            part = spark.range(1).select(loaded.scalar().alias("rows_loaded"),
+                                         quarantined.scalar().alias("rows_quarantined"))
         else:
             part = spark.createDataFrame([(0, 0)], "rows_loaded bigint, rows_quarantined bigint")
         parts.append(part.select(F.lit(c.dataset).alias("dataset"), "rows_loaded", "rows_quarantined"))

@@ -3,7 +3,7 @@
 All windows partition by a business key whose groups stay small (a player's
 snapshots in one season, a team's gameweeks), so no window here ever runs
 over an unpartitioned table.  The one table-wide value, "the latest season",
-is computed as a one-row aggregate and attached with a broadcast join.
+is a scalar subquery.
 """
 
 from __future__ import annotations
@@ -14,10 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(n) if isinstance(n, str) else n for n in names]
-
-
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key under ``order`` (a QUALIFY row_number = 1)."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -91,25 +87,18 @@ def flag_current_version(df: DataFrame, key: Sequence[str], order: Sequence[Colu
 def flag_latest(df: DataFrame, col: str, out: str = "is_current") -> DataFrame:
     """True where ``col`` equals its table-wide maximum (text comparison).
 
-    The maximum is a one-row aggregate, so broadcasting it is bounded; no
-    unpartitioned window is needed.
+    The maximum is a scalar subquery, computed once and compared as a
+    value: no join and no unpartitioned window.
     """
-    top = df.agg(F.max(col).alias("_max"))
-    return (df.join(F.broadcast(top), how="cross")
-            .withColumn(out, F.coalesce(F.col(col) == F.col("_max"), F.lit(False)))
-            .drop("_max"))
+    top = df.agg(F.max(col)).scalar()
+    return df.withColumn(out, F.coalesce(F.col(col) == top, F.lit(False)))
 
 
 def flag_latest_nested(df: DataFrame, outer: str, inner: str, out: str = "is_current") -> DataFrame:
     """True for the greatest ``inner`` value within the greatest ``outer`` value."""
-    top = df.agg(F.max(outer).alias("_outer"))
-    inner_top = (df.join(F.broadcast(top), F.col(outer) == F.col("_outer"), "left_semi")
-                 .agg(F.max(inner).alias("_inner")))
-    both = top.crossJoin(inner_top)
-    return (df.join(F.broadcast(both), how="cross")
-            .withColumn(out, F.coalesce((F.col(outer) == F.col("_outer")) & (F.col(inner) == F.col("_inner")),
-                                        F.lit(False)))
-            .drop("_outer", "_inner"))
+    top = df.agg(F.max(outer)).scalar()
+    inner_top = df.where(F.col(outer) == df.agg(F.max(outer)).scalar()).agg(F.max(inner)).scalar()
+    return df.withColumn(out, F.coalesce((F.col(outer) == top) & (F.col(inner) == inner_top), F.lit(False)))
 
 
 def rolling_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str,
