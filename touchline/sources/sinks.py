@@ -30,14 +30,33 @@ def quarantine_path(root: str, dataset: str) -> str:
     return f"{root.rstrip('/')}/quarantine/{dataset}"
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+ROWS_PER_FILE = 1_000_000
+
+
+def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
+                     sizes: DataFrame | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Overwrite only the partitions present in ``df``.
 
-    Rows are clustered by the partition columns first, so each task writes
-    few files per partition instead of one per partition per task.
+    Rows are clustered by the partition columns so each partition gets few
+    files.  When ``sizes`` gives the row count of each partition (a small
+    table, one row per partition), a partition is further split into
+    ``ceil(rows / rows_per_file)`` salted buckets, so a partition holding a
+    large share of the rows is written by many tasks instead of one.
     """
-    (df.repartition(*partition_cols)
-     .write.mode("overwrite")
+    spark = df.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if sizes is not None:
+        files = sizes.select(*partition_cols,
+                             F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_file)))
+                             .cast("int").alias("_files"))
+        salted = df.join(files, partition_cols, "left")
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.coalesce("_files", F.lit(1)))
+        df = (salted.withColumn("_salt", salt)
+              .repartition(tasks, *partition_cols, "_salt")
+              .drop("_salt", "_files"))
+    else:
+        df = df.repartition(tasks, *partition_cols)
+    (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols)
      .parquet(path))
@@ -47,18 +66,19 @@ def write_load(result: IngestResult, root: str) -> None:
     """Write the bronze rows and the quarantine of one resolved load."""
     c = result.contract
     rk = replace_key(c)
-    write_partitions(result.bronze, bronze_path(root, c.dataset), rk)
-    applied = (result.batches.where(F.col("applied"))
-               .select(*rk).distinct())
+    applied = result.batches.where(F.col("applied"))
+    bronze_sizes = applied.groupBy(*rk).agg(F.sum("rows_valid").alias("rows"))
+    write_partitions(result.bronze, bronze_path(root, c.dataset), rk, bronze_sizes)
     rejected = result.quarantine.withColumn(MARKER, F.lit(False))
-    markers = applied
+    markers = applied.select(*rk).distinct()
+    types = dict(rejected.dtypes)
     for name in rejected.columns:
         if name not in rk:
-            dtype = dict(rejected.dtypes)[name]
-            markers = markers.withColumn(name, F.lit(name == MARKER).cast(dtype) if name == MARKER
-                                         else F.lit(None).cast(dtype))
+            value = F.lit(True) if name == MARKER else F.lit(None)
+            markers = markers.withColumn(name, value.cast(types[name]))
+    quarantine_sizes = applied.groupBy(*rk).agg((F.sum("rows_rejected") + 1).alias("rows"))
     write_partitions(rejected.unionByName(markers.select(*rejected.columns)),
-                     quarantine_path(root, c.dataset), rk)
+                     quarantine_path(root, c.dataset), rk, quarantine_sizes)
 
 
 def _read(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
