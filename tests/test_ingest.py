@@ -117,3 +117,31 @@ def test_kickoff_time_is_parsed_as_utc(spark, small_dir):
             if value.tzinfo is None:
                 value = value.replace(tzinfo=None)
             assert value.strftime("%Y-%m-%d %H:%M:%S") == expect.strftime("%Y-%m-%d %H:%M:%S")
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_shared_match_ids_resolve_like_sequential_loads(spark, small_dir, seed):
+    """Made-up landings: a small pool of match ids reused across folders,
+    competitions and landings, some batches refused for a bad kickoff time."""
+    import random
+
+    rng = random.Random(seed)
+    template = read_feed(spark, small_dir, "matches").where(F.col("season") == "2025-2026").first().asDict()
+    rows = []
+    for b in range(40):
+        comp = rng.choice(["League A", "League B"])
+        folder = f"GW{rng.randint(1, 4)}"
+        landed = T0 + dt.timedelta(hours=rng.randint(0, 30))
+        bad = rng.random() < 0.15
+        for mid in rng.sample(range(8), rng.randint(1, 3)):
+            r = dict(template)
+            r.update(match_id=f"m{mid}", competition=comp, gw_folder=folder, landed_at=landed,
+                     gameweek=int(folder[2:]), kickoff_time="TBC" if bad else "2025-09-01 15:00:00")
+            rows.append(r)
+    feed = spark.createDataFrame(pd.DataFrame(rows), schema=read_feed(spark, small_dir, "matches").schema)
+    c = contract("matches")
+    res = resolve(feed, c)
+    cols = [x for x in c.bronze_columns() if x not in ("ingested_at", "kickoff_time")]
+    got = res.bronze.select(*cols).toPandas()
+    bronze, _ = load_sequentially(feed.toPandas(), c)
+    assert _canon(got) == _canon(bronze_frame(bronze, c)[cols])

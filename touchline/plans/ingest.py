@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -228,19 +227,58 @@ def batch_order(order: Sequence[str] = LANDING_ORDER) -> Column:
     return F.struct(*[F.col(k) for k in order])
 
 
+def _covered_by_other_keys(cand: DataFrame, active: DataFrame, rk: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """Candidate (batch, id) rows whose id another key holds active at that batch's time.
+
+    A sweep per match id instead of pairing batches: every active batch
+    holding the id opens an interval at its own position in the order and
+    closes it where the next surviving batch of its key lands.  A running
+    sum of +1/-1 events, ordered by position (closings, then the candidate,
+    then openings at equal positions), is the number of keys holding the id
+    at the candidate's position; the candidate's own key is subtracted with
+    a windowed look-back at its last active batch holding the id.
+    """
+    acts = active.select(*[F.col(k) for k in key], F.col("_seq").alias("_open"), F.col("_next").alias("_close"))
+    held = cand.join(acts, list(key), "inner")
+    opens = held.select("match_id", F.col("_open").alias("_t"), F.lit(2).alias("_kind"),
+                        F.lit(1).alias("_delta"), *[F.lit(None).cast(cand.schema[k].dataType).alias(k) for k in key])
+    closes = (held.where(F.col("_close").isNotNull())
+              .select("match_id", F.col("_close").alias("_t"), F.lit(0).alias("_kind"), F.lit(-1).alias("_delta"),
+                      *[F.lit(None).cast(cand.schema[k].dataType).alias(k) for k in key]))
+    asks = cand.select("match_id", F.col("_seq").alias("_t"), F.lit(1).alias("_kind"), F.lit(0).alias("_delta"),
+                       *[F.col(k) for k in key])
+    events = opens.unionByName(closes).unionByName(asks)
+    w = (Window.partitionBy("match_id").orderBy("_t", "_kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    coverage = (events.withColumn("_covering", F.sum("_delta").over(w))
+                .where(F.col("_kind") == 1).drop("_kind", "_delta"))
+    own = Window.partitionBy("match_id", *rk).orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    mine = (cand.join(acts.select(*[F.col(k) for k in key], F.lit(True).alias("_active"), "_close"),
+                      list(key), "left")
+            .withColumn("_last", F.last(F.when(F.col("_active"), F.struct(F.col("_close").alias("c"))),
+                                        ignorenulls=True).over(own))
+            .withColumn("_own", F.when(F.col("_last").isNotNull()
+                                       & (F.col("_last.c").isNull() | (F.col("_last.c") > F.col("_seq"))), 1)
+                        .otherwise(0))
+            .select("match_id", *key, "_own"))
+    return (coverage.join(mine, ["match_id", *key], "inner")
+            .where(F.col("_covering") - F.col("_own") > 0)
+            .select(*key).distinct())
+
+
 def cross_partition_failures(valid: DataFrame, status: DataFrame, c: FeedContract,
                              order: Sequence[str] = LANDING_ORDER) -> DataFrame:
     """Batches holding a match id that another key had loaded when they landed.
 
     ``status`` has one row per batch with the batch key, the replace key and
     ``local_failed``.  Returns the batch keys that fail because an earlier,
-    still-active batch of another replace key holds one of their ids; failed
-    batches never load, so the answer is a fixed point, reached by iterating
-    from "no cross failures".  A batch depends only on batches that landed
-    before it, so the iteration ends after at most as many rounds as the
+    still-active batch of another replace key holds one of their ids.
+    Failed batches never load, so the answer is a fixed point, reached by
+    iterating from "no cross failures"; a batch depends only on batches that
+    landed before it, so the rounds end after at most as many steps as the
     longest chain of such dependencies.  Only ids seen under two or more
     replace keys can conflict, so the rounds run over that (normally empty)
-    set.
+    set, and each round is a sort per match id, never a pairing of batches.
     """
     key = list(BATCH_KEY)
     rk = replace_key(c)
@@ -257,7 +295,6 @@ def cross_partition_failures(valid: DataFrame, status: DataFrame, c: FeedContrac
     if cand.isEmpty():
         return none
     cand = stage(cand.withColumn("_seq", batch_order(order)), "shared-ids")
-    other = cand.select(*[F.col(k).alias(f"o_{k}") for k in cand.columns])
     failed = none
     previous = None
     while True:
@@ -265,14 +302,8 @@ def cross_partition_failures(valid: DataFrame, status: DataFrame, c: FeedContrac
                    .where(~(F.col("local_failed") | F.coalesce("_x", F.lit(False)))))
         active = (current.withColumn("_seq", batch_order(order))
                   .withColumn("_next", F.lead("_seq").over(Window.partitionBy(*rk).orderBy("_seq")))
-                  .select(*[F.col(k).alias(f"a_{k}") for k in key], F.col("_next").alias("a_next")))
-        differs = reduce(lambda a, b: a | b, [F.col(k) != F.col(f"o_{k}") for k in rk])
-        hits = (cand.join(other, F.col("match_id") == F.col("o_match_id"))
-                .where(differs & (F.col("o__seq") < F.col("_seq")))
-                .join(active, [F.col(f"o_{k}") == F.col(f"a_{k}") for k in key])
-                .where(F.col("a_next").isNull() | (F.col("_seq") < F.col("a_next")))
-                .select(*key).distinct())
-        hits = stage(hits, "cross-failures")
+                  .select(*key, "_seq", "_next"))
+        hits = stage(_covered_by_other_keys(cand, active, rk, key), "cross-failures")
         if previous is not None and hits.exceptAll(previous).isEmpty() and previous.exceptAll(hits).isEmpty():
             return hits
         previous = failed = hits
