@@ -12,9 +12,11 @@ from touchline.sources.contracts import DATASETS, contract
 from touchline.sources.feeds import read_feed
 
 
-def _results(spark: SparkSession, source_dir: str) -> dict[str, IngestResult]:
+def _results(spark: SparkSession, source_dir: str, materialize: bool = False) -> dict[str, IngestResult]:
+    """Every dataset resolved; ``materialize`` writes the clean rows and batch
+    log first, for checks that read them several times."""
     prepare_session(spark)
-    return {d: ingest_dataset(spark, source_dir, d) for d in DATASETS}
+    return {d: ingest_dataset(spark, source_dir, d, materialize=materialize) for d in DATASETS}
 
 
 def _feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -30,12 +32,13 @@ def partition_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rows_loaded_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.union_all(checks.rows_loaded_check(r, r.bronze) for r in _results(spark, source_dir).values())
+    results = _results(spark, source_dir, materialize=True)
+    return checks.union_all(checks.rows_loaded_check(r, r.bronze) for r in results.values())
 
 
 def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.union_all(checks.row_count_reconciliation(r, r.bronze)
-                            for r in _results(spark, source_dir).values())
+                            for r in _results(spark, source_dir, materialize=True).values())
 
 
 def enforce_bronze_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,9 +62,9 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.column_profile(read_feed(spark, source_dir, "playermatchstats"))
 
 
-def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
+def _wh(spark: SparkSession, source_dir: str, materialize: bool = False) -> Warehouse:
     prepare_session(spark)
-    return warehouse_from_feeds(spark, source_dir)
+    return warehouse_from_feeds(spark, source_dir, materialize=materialize)
 
 
 def find_orphan_player_match_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,5 +78,5 @@ def history_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _wh(spark, source_dir)
+    wh = _wh(spark, source_dir, materialize=True)
     return checks.model_data_tests({name: wh.model(name) for name in wh.MODELS})
