@@ -70,3 +70,24 @@ def test_stream_restart_loads_every_batch_once(spark, small_dir, scratch_dir):
 def _move_parts(src: str, dst: str, prefix: str) -> None:
     for i, name in enumerate(sorted(n for n in os.listdir(src) if n.endswith(".parquet"))):
         os.link(os.path.join(src, name), os.path.join(dst, f"{prefix}-{i}.parquet"))
+
+
+def test_streamed_feeds_equal_batch_ingest_counts(spark, small_dir, scratch_dir):
+    from touchline.jobs.streaming import stream_ingest_feeds
+    from touchline.sources.contracts import DATASETS
+
+    got = {r.dataset: (r.rows_loaded, r.rows_quarantined)
+           for r in stream_ingest_feeds(spark, small_dir, root=scratch_dir).collect()}
+    for dataset in DATASETS:
+        res = ingest_dataset(spark, small_dir, dataset, materialize=False)
+        assert got[dataset] == (res.bronze.count(), res.quarantine.count()), dataset
+
+
+def test_live_league_table_equals_the_season_mart(spark, small_dir, scratch_dir):
+    from touchline.jobs import models
+    from touchline.jobs.streaming import stream_live_league_table
+    from touchline.streaming.feeds import LEAGUE_TABLE_COLUMNS
+
+    live = stream_live_league_table(spark, small_dir, root=scratch_dir)
+    mart = models.mart_team_season_summary(spark, small_dir).select(*LEAGUE_TABLE_COLUMNS)
+    assert sorted(map(tuple, live.collect()), key=repr) == sorted(map(tuple, mart.collect()), key=repr)

@@ -23,10 +23,12 @@ def stream_ingest_feeds(spark: SparkSession, source_dir: str, root: str | None =
     """
     prepare_session(spark)
     root = root or new_run_folder(spark, "stream")
-    for dataset in DATASETS:
-        checkpoint = f"{root}/_checkpoints/ingest/{dataset}"
-        for _ in range(1 + restarts):
-            feeds.ingest_stream(spark, source_dir, dataset, root, checkpoint)
+    for _ in range(1 + restarts):
+        running = [feeds.ingest_stream(spark, source_dir, dataset, root, f"{root}/_checkpoints/ingest/{dataset}",
+                                       wait=False)
+                   for dataset in DATASETS]
+        for query in running:
+            query.awaitTermination()
     parts = []
     for dataset in DATASETS:
         c = contract(dataset)

@@ -37,7 +37,9 @@ def feed_stream(spark: SparkSession, source_dir: str, dataset_or_table: str,
                 files_per_trigger: int | None = None) -> DataFrame:
     """A feed folder as a stream of landed files (one table's files only)."""
     table = contract(dataset_or_table).table if dataset_or_table in DATASETS else dataset_or_table
-    pattern = f"{table}*.parquet"
+    # The table's own file, or later drops named "<table>-<anything>.parquet";
+    # a plain prefix would also match other tables ("players" and "playerstats").
+    pattern = f"{{{table}.parquet,{table}-*.parquet}}"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_trigger:
@@ -45,11 +47,16 @@ def feed_stream(spark: SparkSession, source_dir: str, dataset_or_table: str,
     return reader.parquet(source_dir)
 
 
+def start_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Start a query that processes everything available now and then stops."""
+    return (stream.writeStream.foreachBatch(handler)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop (restartable on ``checkpoint``)."""
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = start_to_end(stream, handler, checkpoint)
     query.awaitTermination()
     return query
 
@@ -83,8 +90,12 @@ def _apply_batch(spark: SparkSession, rows: DataFrame, dataset: str, root: str,
 
 
 def ingest_stream(spark: SparkSession, source_dir: str, dataset: str, root: str, checkpoint: str,
-                  loaded_at: Column | None = None) -> StreamingQuery:
-    """Stream one dataset's landed files into bronze under ``root``."""
+                  loaded_at: Column | None = None, wait: bool = True) -> StreamingQuery:
+    """Stream one dataset's landed files into bronze under ``root``.
+
+    With ``wait=False`` the query is only started, so several datasets can
+    stream at once; await each returned query.
+    """
     ensure_checkpoint_dir(spark)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -92,7 +103,8 @@ def ingest_stream(spark: SparkSession, source_dir: str, dataset: str, root: str,
             return
         write_and_check(spark, _apply_batch(spark, batch, dataset, root, loaded_at), root)
 
-    return run_to_end(feed_stream(spark, source_dir, dataset), handle, checkpoint)
+    runner = run_to_end if wait else start_to_end
+    return runner(feed_stream(spark, source_dir, dataset), handle, checkpoint)
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
