@@ -91,3 +91,25 @@ def test_live_league_table_equals_the_season_mart(spark, small_dir, scratch_dir)
     live = stream_live_league_table(spark, small_dir, root=scratch_dir)
     mart = models.mart_team_season_summary(spark, small_dir).select(*LEAGUE_TABLE_COLUMNS)
     assert sorted(map(tuple, live.collect()), key=repr) == sorted(map(tuple, mart.collect()), key=repr)
+
+
+def test_catalog_table_insert_by_name_and_publish(spark, small_dir, scratch_dir):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from touchline.sources.sinks import insert_by_name, publish, read_partition, register_bronze
+
+    load_dataset(spark, small_dir, "teams", scratch_dir)
+    name = register_bronze(spark, scratch_dir, "teams", database="bronze_test")
+    assert spark.table(name).count() == read_bronze(spark, scratch_dir, "teams").count()
+    season = read_partition(spark, os.path.join(scratch_dir, "bronze", "teams"), season="2025-2026")
+    assert season.where(F.col("season") != "2025-2026").count() == 0
+    schema = StructType([StructField("code", LongType()), StructField("fotmob_name", StringType()),
+                         StructField("extra", StringType())])
+    older = spark.read.parquet(os.path.join(small_dir, "teams.parquet")).select("code", "name")
+    conformed = insert_by_name(older, schema)
+    assert conformed.columns == ["code", "fotmob_name", "extra"]
+    assert conformed.where(F.col("extra").isNotNull()).count() == 0
+    view = publish(conformed, "conformed_teams")
+    assert spark.table("conformed_teams").count() == view.count()
+    table = publish(conformed, "conformed_teams_table", "table", os.path.join(scratch_dir, "published"))
+    assert table.count() == conformed.count()

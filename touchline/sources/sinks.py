@@ -126,18 +126,16 @@ def read_partition(spark: SparkSession, path: str, **keys: object) -> DataFrame:
 
 
 def register_bronze(spark: SparkSession, root: str, dataset: str, database: str = "bronze") -> str:
-    """Expose a bronze folder as a named catalog table partitioned like its files.
+    """Expose a bronze folder as a named catalog table.
 
-    The table is created if absent (its schema comes from the files) and its
-    partitions are discovered, so SQL users can read ``bronze.<dataset>``.
+    The table is created if absent; its schema and partition columns are
+    taken from the files and their folder layout, so SQL users can read
+    ``bronze.<dataset>`` with partition pruning.
     """
-    c = contract(dataset)
-    keys = ["competition", "season"] + (["load_gameweek"] if c.replace == "gameweek" else [])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     name = f"{database}.{dataset}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
-              f"PARTITIONED BY ({', '.join(keys)}) LOCATION '{bronze_path(root, dataset)}'")
-    spark.sql(f"MSCK REPAIR TABLE {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{bronze_path(root, dataset)}'")
+    spark.catalog.recoverPartitions(name)
     return name
 
 
