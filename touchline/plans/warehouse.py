@@ -17,6 +17,7 @@ from touchline.plans import dimensions as dims
 from touchline.plans import facts, intermediate, marts, staging
 from touchline.plans.ingest import IngestResult, ingest_dataset
 from touchline.session import stage
+from touchline.sources.contracts import contract
 
 
 class Bronze:
@@ -38,7 +39,10 @@ class Bronze:
 
         def load(dataset: str) -> DataFrame:
             if dataset not in results:
-                results[dataset] = ingest_dataset(spark, source_dir, dataset, loaded_at, materialize=False)
+                # Datasets with the shared-match-id check read their clean
+                # rows three times (status, id check, bronze): write them once.
+                reread = contract(dataset).unique_match_id
+                results[dataset] = ingest_dataset(spark, source_dir, dataset, loaded_at, materialize=reread)
             res = results[dataset]
             bronze = res.bronze.select(*res.contract.bronze_columns())
             return stage(bronze, f"bronze-{dataset}") if stage_tables else bronze
