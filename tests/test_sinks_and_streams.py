@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.plans.ingest import ingest_dataset, resolve
 from touchline.plans.load import load_dataset, write_and_check
 from touchline.sources.contracts import contract
-from touchline.sources.sinks import read_bronze, read_quarantine
+from touchline.sources.sinks import read_bronze, read_bronze_with_keys, read_quarantine
 from touchline.streaming import feeds
 
 
@@ -113,3 +113,34 @@ def test_catalog_table_insert_by_name_and_publish(spark, small_dir, scratch_dir)
     assert spark.table("conformed_teams").count() == view.count()
     table = publish(conformed, "conformed_teams_table", "table", os.path.join(scratch_dir, "published"))
     assert table.count() == conformed.count()
+
+
+def test_refresh_with_all_rows_rejected_clears_the_partition(spark, small_dir, scratch_dir):
+    from touchline.plans.pipelines import refresh_partition
+    from touchline.sources.contracts import DATASETS
+
+    feeds = os.path.join(scratch_dir, "feeds")
+    for d in DATASETS:
+        table = contract(d).table
+        if table != "players":
+            spark.read.parquet(os.path.join(small_dir, f"{table}.parquet")).limit(0) \
+                .write.parquet(os.path.join(feeds, f"{table}.parquet"))
+    schema = ("player_code bigint, player_id bigint, first_name string, second_name string, web_name string, "
+              "team_code bigint, position string, competition string, season string, gw_folder string, "
+              "landed_at timestamp")
+    t0 = dt.datetime(2025, 9, 1)
+    # Made-up player rows: a good landing, then a relanding whose rows all lack a name.
+    good = [(1, 1, "Ann", "Lee", "Lee", 5, "Forward", "Test League", "2025-2026", "GW1", t0)]
+    bad = [(1, 1, None, "Lee", "Lee", 5, "Forward", "Test League", "2025-2026", "GW1", t0 + dt.timedelta(days=1))]
+    root = os.path.join(scratch_dir, "wh")
+    first = os.path.join(feeds, "players.parquet")
+    spark.createDataFrame(good, schema).write.parquet(first)
+    refresh_partition(spark, feeds, root, "2025-2026", 1, build_models=False)
+    bronze_schema = read_bronze_with_keys(spark, root, "players").schema
+    assert read_bronze(spark, root, "players").count() == 1
+    spark.createDataFrame(good + bad, schema).write.mode("overwrite").parquet(first)
+    report = refresh_partition(spark, feeds, root, "2025-2026", 1, build_models=False)
+    row = report.where(F.col("dataset") == "players").first()
+    assert (row.rows_valid, row.rows_rejected, row.rows_loaded, row.status) == (0, 1, 0, "loaded")
+    assert read_bronze(spark, root, "players", bronze_schema).count() == 0
+    assert read_quarantine(spark, root, "players").count() == 1

@@ -12,6 +12,8 @@ them; readers drop the markers.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -125,7 +127,8 @@ def read_partition(spark: SparkSession, path: str, **keys: object) -> DataFrame:
     return df
 
 
-def register_bronze(spark: SparkSession, root: str, dataset: str, database: str = "bronze") -> str:
+def register_bronze(spark: SparkSession, root: str, dataset: str, database: str = "bronze",
+                    table: str | None = None) -> str:
     """Expose a bronze folder as a named catalog table.
 
     The table is created if absent; its schema and partition columns are
@@ -133,7 +136,7 @@ def register_bronze(spark: SparkSession, root: str, dataset: str, database: str
     ``bronze.<dataset>`` with partition pruning.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    name = f"{database}.{dataset}"
+    name = f"{database}.{table or dataset}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{bronze_path(root, dataset)}'")
     spark.catalog.recoverPartitions(name)
     return name
@@ -165,3 +168,37 @@ def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = Non
     out = df.sparkSession.read.parquet(path)
     out.createOrReplaceTempView(name)
     return out
+
+
+def _sql_literal(value: object) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
+def clear_partitions(spark: SparkSession, root: str, dataset: str, keys: DataFrame,
+                     database: str = "bronze_loads") -> int:
+    """Empty the bronze partitions listed in ``keys`` (one row per partition).
+
+    A batch whose rows were all rejected still replaces its partition, but
+    dynamic overwrite cannot write an empty partition.  Each listed partition
+    is overwritten with no rows through the catalog table, a static
+    ``INSERT OVERWRITE … PARTITION``, which is Spark's own way to replace a
+    named partition.  ``keys`` holds the few partitions one load empties, so
+    it is small by construction.  Returns how many partitions were cleared.
+    """
+    if not bronze_exists(spark, root, dataset):
+        return 0
+    parts = keys.distinct().collect()
+    if not parts:
+        return 0
+    # A table name of its own per folder, so two roots never share one entry.
+    suffix = hashlib.md5(bronze_path(root, dataset).encode("utf-8")).hexdigest()[:12]
+    name = register_bronze(spark, root, dataset, database, f"{dataset}_{suffix}")
+    part_cols = list(keys.columns)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
+                        for f in spark.table(name).schema.fields if f.name not in part_cols)
+    for row in parts:
+        spec = ", ".join(f"{c} = {_sql_literal(row[c])}" for c in part_cols)
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nothing} WHERE false")
+    return len(parts)
