@@ -92,3 +92,50 @@ def test_incremental_audits_invariants(spark, small_dir):
     assert catchup.where(F.col("equal") & (F.col("rows_incremental") != F.col("rows_full"))).count() == 0
     late = pipelines.late_corrections_skipped(spark, small_dir)
     assert set(r.reason for r in late.select("reason").distinct().collect()) <= {"missing", "stale"}
+
+
+def _lenient(value, dtype):
+    """Plain-Python reading of one CSV value: empty is null, '3.0' is 3 for integers."""
+    if value is None:
+        return None
+    text = value.strip()
+    if text == "":
+        return None
+    try:
+        if dtype == "bigint":
+            number = float(text)
+            return int(number) if number.is_integer() else None
+        if dtype == "double":
+            return float(text)
+        if dtype == "boolean":
+            low = text.lower()
+            return True if low in ("true", "t", "1", "yes") else False if low in ("false", "f", "0", "no") else None
+    except ValueError:
+        return None
+    return text
+
+
+def test_header_binding_scan_equals_csv_module(spark, mid_dir):
+    import csv
+    import io
+
+    landed = read_landed_files(spark, mid_dir)
+    got = landing.csv_header_binding_scan(landed).drop("file_path", "landed_at").collect()
+    files = landing.text_files(landed).where(F.col("dataset") == "matches").select("body").collect()
+    expected = []
+    for f in files:
+        rows = [r for r in csv.reader(io.StringIO(f.body.replace("\r\n", "\n"))) if r]
+        header = [h.strip() for h in rows[0]]
+        seen = set()
+        for rec in rows[1:]:
+            key = tuple(rec)
+            if key in seen:
+                continue
+            seen.add(key)
+            values = dict(zip(header, rec))
+            expected.append(tuple(_lenient(values.get(c), t) for c, t in landing.MATCH_FILE_TYPES.items()))
+
+    def canon(rows):
+        return sorted((tuple(None if v is None else round(v, 6) if isinstance(v, float) else v for v in r)
+                       for r in rows), key=repr)
+    assert canon(tuple(r) for r in got) == canon(expected)
