@@ -47,7 +47,7 @@ def canonical_lines(text: Column) -> Column:
 
 
 def joined(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    return F.trim(F.regexp_replace(text, r"[\n ]{2,}", " "))
 
 
 def digest(text: Column) -> Column:
@@ -59,10 +59,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Per document: digest of its whole text, the licence that it is as a whole, and all licences found in it."""
     catalog = known.select(digest(joined(canonical_lines(F.col("text")))).alias("part"), "license").distinct()
     lines = docs.select(F.col("doc_id").cast("long"), canonical_lines(F.col("text")).alias("lines"))
-    parts = lines.select("doc_id", digest(joined(F.col("lines"))).alias("text_sha256"), F.explode_outer(
-        F.array_distinct(F.concat(F.array("lines"), F.split("lines", r"\n\s*\n"), F.split("lines", "\n")))).alias("part"))
+    # The text's digest is taken before the explosion, which would take it once per part.
+    whole = lines.withColumn("text_sha256", digest(joined(F.col("lines"))))
+    parts = whole.select("doc_id", "text_sha256", F.explode_outer(
+        F.concat(F.array("lines"), F.split("lines", "\n +\n"), F.split("lines", "\n"))).alias("part"))
     # The catalogue is a fixed file of a few kilobytes.
     found = parts.withColumn("part", digest(joined(F.col("part")))).join(F.broadcast(catalog), "part", "left")
-    whole = F.max(F.when(F.col("part") == F.col("text_sha256"), F.col("license")))
+    same = F.max(F.when(F.col("part") == F.col("text_sha256"), F.col("license")))
     return found.groupBy("doc_id", "text_sha256").agg(
-        whole.alias("license"), F.array_sort(F.collect_set("license")).alias("notices"))
+        same.alias("license"), F.array_sort(F.collect_set("license")).alias("notices"))

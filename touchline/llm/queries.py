@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from touchline.llm import chat, class_lm, language, licenses, quality, token_counts
+from touchline.llm import chat, class_lm, decontamination, language, licenses, quality, token_counts
 
 VOCABULARY = "piece_bpe_32k.model"
 
@@ -59,3 +59,10 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and report what reading the formatted text gives back."""
     return chat.read_back(chat.format_conversations(turns))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of every document that stand in benchmark windows, and the benchmark items found."""
+    found = decontamination.decontaminate(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
