@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from touchline.llm import chat, class_lm, decontamination, language, licenses, quality, token_counts
+from touchline.llm import chat, class_lm, decontamination, language, licenses, quality, similar_sets, token_counts
 
 VOCABULARY = "piece_bpe_32k.model"
 
@@ -66,3 +66,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.decontaminate(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shingle count and its component of near duplicates."""
+    return similar_sets.link_similar(read(spark, folder, "documents"))
