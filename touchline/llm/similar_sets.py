@@ -50,11 +50,15 @@ class Sets:
         text = w.text[where]
         for size in range(1, SIZE):
             short = np.flatnonzero(w.counts == size)
-            runs, where = w.ngrams(size)
-            own = np.isin(w.text[where], short)
-            gram, text = np.append(gram, mix(runs[own] + np.uint64(size))), np.append(text, w.text[where][own])
+            whole = mix(short.astype(np.uint64) * NONE + np.uint64(size))
+            for k in range(size):
+                whole = mix(whole + w.hashes[w.first[short] + k])
+            gram, text = np.append(gram, whole), np.append(text, short)
+        order = np.argsort(gram)
+        gram, text = gram[order], text[order]
         late = np.isin(gram, frequent) if frequent is not None else np.zeros(len(gram), bool)
-        order = np.lexsort((gram, late, text))
+        # A stable sort by text, then lateness; it is fast for narrow integers.
+        order = np.argsort((2 * text + late).astype(np.uint16 if len(column) < 1 << 15 else np.int64), kind="stable")
         gram, text, late = gram[order], text[order], late[order]
         new = np.append(True, (gram[1:] != gram[:-1]) | (text[1:] != text[:-1]))[:len(gram)]
         self.gram, self.text, self.late = gram[new], text[new], late[new]
@@ -63,6 +67,13 @@ class Sets:
         total = np.append(NONE, np.cumsum(mix(self.gram)))
         self.digest = mix(total[self.first[1:]] - total[self.first[:-1]] + self.sizes.astype(np.uint64)).view(np.int64)
 
+        self.place = np.arange(len(self.gram)) - self.first[self.text]
+
+    def early(self) -> np.ndarray:
+        """The shingles that can be the first one shared with a similar set."""
+        size = self.sizes[self.text]
+        return np.flatnonzero(10 * (size - self.place) >= 8 * size)
+
 
 def describe(docs: DataFrame) -> DataFrame:
     """doc_id, size and digest of every document's set; the digest is null for an empty set."""
@@ -76,19 +87,21 @@ def describe(docs: DataFrame) -> DataFrame:
 
 
 def frequent_shingles(docs: DataFrame, most: int = FREQUENT) -> dict[int, int]:
-    """The shingles of most documents, and of each one set that holds it."""
+    """The shingles most often in the first fifth of a set, and for each one set that holds it.
+
+    Counts are made per input partition, whose size Spark bounds.
+    """
     def count(batches):
-        grams, counts, holders = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        found = []
         for batch in chunks(batches):
             sets = Sets(batch.column("text"))
-            grams = np.append(grams, sets.gram)
-            counts = np.append(counts, np.ones(len(sets.gram), np.int64))
-            holders = np.append(holders, sets.digest[sets.text])
-            order = np.lexsort((holders, grams))
-            grams, counts, holders = grams[order], counts[order], holders[order]
-            start = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
-            if len(start):
-                grams, counts, holders = grams[start], np.add.reduceat(counts, start), holders[start]
+            use = sets.early()
+            found.append((sets.gram[use], sets.digest[sets.text[use]]))
+        grams, holders = (np.concatenate(part) for part in zip((np.zeros(0, np.uint64), np.zeros(0, np.int64)), *found))
+        order = np.argsort(grams, kind="stable")
+        grams, holders = grams[order], holders[order]
+        start = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+        grams, counts, holders = grams[start], np.diff(np.append(start, len(grams))), holders[start]
         top = np.argsort(-counts, kind="stable")[:most]
         top = top[counts[top] > CROWD]
         yield pa.RecordBatch.from_pydict({"gram": grams[top].view(np.int64), "n": counts[top], "holder": holders[top]})
@@ -115,16 +128,15 @@ def meetings(docs: DataFrame, frequent: dict[int, int]) -> DataFrame:
             fresh[np.unique(sets.digest, return_index=True)[1]] = True
             fresh &= ~np.isin(sets.digest, seen)
             seen = np.append(seen, sets.digest[fresh])
-            size = sets.sizes[sets.text]
-            place = np.arange(len(sets.gram)) - sets.first[sets.text]
-            use = np.flatnonzero(fresh[sets.text] & (10 * (size - place) >= 8 * size))
+            use = sets.early()
+            use = use[fresh[sets.text[use]]]
             gram, node, late = sets.gram[use], sets.digest[sets.text[use]], sets.late[use]
             center = np.zeros(len(use), np.int64)
             center[late] = holder[np.searchsorted(common, gram[late])]
             # Sets with a frequent shingle need not meet in one place: its holder is known.
             home = np.where(late, mix(node.view(np.uint64)), gram) % np.uint64(buckets)
-            yield pack(home.astype(np.int64), {"gram": gram.view(np.int64), "node": node, "place": place[use].astype(np.int32),
-                                               "size": size[use].astype(np.int32), "late": late.astype(np.int32), "center": center})
+            yield pack(home.astype(np.int64), {"gram": gram.view(np.int64), "node": node, "place": sets.place[use].astype(np.int32),
+                                               "size": sets.sizes[sets.text[use]].astype(np.int32), "late": late.astype(np.int32), "center": center})
 
     def meet(rows: pa.Table) -> pa.Table:
         columns = unpack(rows, "gram", "node", "place", "size", "late", "center")
@@ -157,33 +169,42 @@ def meetings(docs: DataFrame, frequent: dict[int, int]) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(meet, "a long, b long, gram long, left long, size long")
 
 
+def shared(x: np.ndarray, y: np.ndarray) -> int:
+    """How many values two sorted sets have in common."""
+    if not len(x) or not len(y):
+        return 0
+    at = np.searchsorted(y, x)
+    return int((y[np.minimum(at, len(y) - 1)] == x).sum())
+
+
 def trie_matches(probe: np.ndarray, sets: dict[int, np.ndarray]) -> list[int]:
     """The keys of ``sets`` at least 0.8 similar to ``probe``; all are sorted.
 
-    A trie node is [children, keys that end here, smallest and largest set below].
+    In lexicographic order the sets are the leaves of their trie, and every
+    subtree is a range of them: those that agree up to some depth.
     """
-    root = [{}, [], 1 << 60, 0]
-    for key, grams in sets.items():
-        node, n = root, len(grams)
-        for gram in grams.tolist():
-            node[2], node[3] = min(node[2], n), max(node[3], n)
-            node = node[0].setdefault(gram, [{}, [], 1 << 60, 0])
-        node[1].append(key)
-        node[2], node[3] = min(node[2], n), max(node[3], n)
-    found, probe, size = [], probe.tolist(), len(probe)
-    waiting = [(root, 0, 0, 0)]  # node, its depth, place in the probe, shared shingles
+    keys = sorted(sets, key=lambda key: sets[key].astype(">u8").tobytes())
+    leaves, sizes = [sets[key] for key in keys], np.array([len(sets[key]) for key in keys])
+    found, size = [], len(probe)
+    waiting = [(0, len(keys), 0, 0, 0)]  # a range of leaves, its depth, the place reached in the probe, shared so far
     while waiting:
-        node, depth, at, shared = waiting.pop()
-        if 9 * (shared + min(size - at, node[3] - depth)) < 4 * (size + node[2]):
+        low, high, depth, at, common = waiting.pop()
+        if low == high or 9 * (common + min(size - at, sizes[low:high].max() - depth)) < 4 * (size + sizes[low:high].min()):
             continue
-        if node[1] and 9 * shared >= 4 * (size + depth):
-            found += node[1]
-        for gram, child in node[0].items():
-            place = at
-            while place < size and probe[place] < gram:
-                place += 1
-            same = place < size and probe[place] == gram
-            waiting.append((child, depth + 1, place + same, shared + same))
+        first, last = leaves[low], leaves[high - 1]
+        end = min(len(first), len(last))
+        differs = np.flatnonzero(first[depth:end] != last[depth:end])
+        end = depth + int(differs[0]) if len(differs) else end
+        if end > depth:
+            common += shared(first[depth:end], probe[at:])
+            at = int(np.searchsorted(probe, first[end - 1], "right"))
+        while low < high and sizes[low] == end:
+            if 9 * common >= 4 * (size + end):
+                found.append(keys[low])
+            low += 1
+        following = np.array([leaf[end] for leaf in leaves[low:high]], np.uint64)
+        cuts = low + np.flatnonzero(following[1:] != following[:-1]) + 1
+        waiting += [(i, j, end, at, common) for i, j in zip([low, *cuts], [*cuts, high])]
     return found
 
 
@@ -202,7 +223,7 @@ def similar(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFram
                 pa.array(sets.first, pa.int32()), pa.array(sets.gram.view(np.int64)))})
 
     sets = stage(docs.join(chosen, F.col("doc_id").cast("long").eqNullSafe(F.col("id")), "left_semi").select("text")
-                 .mapInArrow(sets_of, "node long, grams array<long>").dropDuplicates(["node"]), "sets")
+                 .mapInArrow(sets_of, "node long, grams array<long>"), "sets")
     blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = pairs.join(blocks, "a").select("a", F.pmod(F.xxhash64("b"), "blocks").alias("block"), "b")
     probes = blocks.select("a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("a").alias("b"))
@@ -222,8 +243,10 @@ def link_similar(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, and component_id, the smallest doc_id reachable by links."""
     described = stage(describe(docs), "shingle-sets")
     met = stage(meetings(docs, frequent_shingles(docs)), "meetings")
-    links = stage(similar(met.where("b is not null").select("a", "b"), docs, described), "links")
-    roots = components(links)
+    pairs = stage(met.where("b is not null").groupBy("a", "b").agg(F.count("*").alias("n")), "pairs")
+    # The partner met most often joins each set to its component; other pairs matter only where sets are still apart.
+    links = stage(similar(pairs.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b"), docs, described), "links")
+    roots = stage(components(links), "roots")
 
     # Members of a crowd that are still apart.
     crowd = met.where("b is null").join(roots, F.col("a") == F.col("node"), "left").select(
@@ -233,7 +256,10 @@ def link_similar(docs: DataFrame) -> DataFrame:
     one, other = crowd.alias("x"), crowd.alias("y")
     close = F.expr("x.gram = y.gram and x.root < y.root and 9 * least(x.left, y.left) >= 4 * (x.size + y.size)")
     missed = one.join(other, close).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    more = stage(similar(missed, docs, described), "links")
+    for end in ("a", "b"):
+        pairs = pairs.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
+    open_pairs = pairs.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
+    more = stage(similar(missed.union(open_pairs), docs, described), "links")
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 
