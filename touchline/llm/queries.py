@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from touchline.llm import chat, class_lm, decontamination, language, licenses, quality, similar_sets, token_counts
+from touchline.llm import (
+    chat, class_lm, decontamination, language, licenses, pieces, quality, similar_sets, token_counts,
+)
 
 VOCABULARY = "piece_bpe_32k.model"
 
@@ -71,3 +73,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shingle count and its component of near duplicates."""
     return similar_sets.link_similar(read(spark, folder, "documents"))
+
+
+def piece_encoding(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """The piece ids of every document under a public vocabulary, and whether they decode to its text."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return pieces.encode_documents(read(spark, folder, "documents"), pieces.Vocabulary.load(vocabulary))
