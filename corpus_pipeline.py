@@ -1,2 +1,65 @@
-"""placeholder"""
-STAGES = []
+"""Cleaning a text corpus: rejected texts, near duplicates, repeated passages and benchmark leaks go.
+
+Each stage takes a session, the documents that the stage before it kept, and
+the folder of tables.  ``run`` writes every stage's result to the cluster's
+shared folder and reads it again as the input of the next.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from touchline.llm import decontamination, pieces, quality, repeats, similar_sets
+from touchline.llm.queries import VOCABULARY, read
+from touchline.session import stage
+
+
+def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that pass the quality rules."""
+    return quality.keep_good(docs, quality.fit_quality(docs, read(spark, folder, "labels")))
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The document with the smallest id of each component of near duplicates."""
+    linked = similar_sets.link_similar(docs)
+    others = linked.where("component_id != doc_id").select(F.col("doc_id").alias("other"))
+    return docs.join(others, F.col("doc_id") == F.col("other"), "left_anti")
+
+
+def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without passages that earlier documents hold; those left without a word go."""
+    kept = repeats.remove_repeats(docs)
+    kept = kept.where("n_words = 0 or n_removed < n_words").select(docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold no benchmark passage."""
+    found = decontamination.decontaminate(docs, read(spark, folder, "benchmark"))
+    leaks = found.where("contaminated").select(F.col("doc_id").alias("leak"))
+    return docs.join(leaks, F.col("doc_id") == F.col("leak"), "left_anti")
+
+
+def piece_encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents' ids and the ids of their texts' pieces."""
+    vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return pieces.encode_documents(docs, vocabulary)
+
+
+STAGES = [
+    ("quality rules", quality_rules),
+    ("near duplicates", near_duplicates),
+    ("repeated passages", repeated_passages),
+    ("benchmark leaks", benchmark_leaks),
+    ("piece encoding", piece_encoding),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages over the documents in ``folder``."""
+    docs = read(spark, folder, "documents")
+    for name, step in STAGES:
+        docs = stage(step(spark, docs, folder), name.replace(" ", "-"))
+    return docs

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from touchline.llm import (
-    chat, class_lm, decontamination, language, licenses, pieces, quality, similar_sets, token_counts,
+    chat, class_lm, decontamination, language, licenses, pieces, quality, repeats, similar_sets,
+    token_counts,
 )
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -79,3 +80,10 @@ def piece_encoding(spark: SparkSession, folder: str, vocabulary: str | None = No
     """The piece ids of every document under a public vocabulary, and whether they decode to its text."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     return pieces.encode_documents(read(spark, folder, "documents"), pieces.Vocabulary.load(vocabulary))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that documents before it hold, as a digest of the words kept."""
+    kept = repeats.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
