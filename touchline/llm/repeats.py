@@ -32,7 +32,7 @@ from touchline.llm.words import Words, chunks, mix, words_of
 from touchline.session import stage
 
 WINDOW = 13
-GRAM = 5
+GRAM = 8
 SPAN = WINDOW - GRAM + 1
 FREQUENT = 20_000
 #: Words in one automaton, give or take the passages of one anchor.
