@@ -13,6 +13,10 @@ together.  Where more than ``CROWD`` sets meet at a shingle, each is compared
 with one of them first; later only sets that are still in different components
 are compared with each other.
 
+Before any set is sent anywhere, a sketch of ``SKETCH`` bits rules pairs out: each
+shingle flips one bit, so sets differ by at least as many shingles as their
+sketches by bits.
+
 Texts without words have no set and no links; a text of one to four words has
 its whole word sequence as only shingle.  Rows that share a doc_id are each
 linked by their own text.  Words are split at white space, with A-Z in lower
@@ -31,6 +35,7 @@ from touchline.llm.words import chunks, mix, words_of
 from touchline.session import stage
 
 SIZE = 5
+SKETCH = 1024
 CROWD = 8
 #: So many of the most frequent shingles are put last in the order.
 FREQUENT = 20_000
@@ -76,14 +81,33 @@ class Sets:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """doc_id, size and digest of every document's set; the digest is null for an empty set."""
+    """doc_id, and size, digest and sketch of every document's set; the digest is null for an empty set."""
+    longs = SKETCH // 64
+
     def measure(batches):
         for batch in chunks(batches):
             sets = Sets(batch.column("text"))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "size": sets.sizes,
-                                              "digest": pa.array(sets.digest, mask=sets.sizes == 0)})
+            sketch = np.zeros(batch.num_rows * longs, np.uint64)
+            bit = sets.gram % np.uint64(SKETCH)
+            np.bitwise_xor.at(sketch, sets.text * longs + (bit >> np.uint64(6)).astype(np.int64),
+                              np.uint64(1) << (bit & np.uint64(63)))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "size": sets.sizes, "digest": pa.array(sets.digest, mask=sets.sizes == 0),
+                "sketch": pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * longs, pa.int32()),
+                                                   pa.array(sketch.view(np.int64)))})
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        measure, "doc_id long, size long, digest long, sketch array<long>")
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, size long, digest long")
+def plausible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose sizes and sketches allow a similarity of 0.8."""
+    x, y = (nodes.select(F.col("digest").alias(end), F.struct("size", "sketch").alias(f"at_{end}")) for end in ("a", "b"))
+    differing = F.aggregate(F.zip_with("at_a.sketch", "at_b.sketch", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+                            F.lit(0), lambda total, n: total + n)
+    size_a, size_b = F.col("at_a.size"), F.col("at_b.size")
+    return (pairs.join(x, "a").join(y, "b").where(5 * F.least(size_a, size_b) >= 4 * F.greatest(size_a, size_b))
+            .where(9 * differing <= size_a + size_b).select(*pairs.columns))
 
 
 def frequent_shingles(docs: DataFrame, most: int = FREQUENT) -> dict[int, int]:
@@ -208,11 +232,11 @@ def trie_matches(probe: np.ndarray, sets: dict[int, np.ndarray]) -> list[int]:
     return found
 
 
-def similar(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
+def similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that are similar."""
     pairs = stage(pairs.distinct(), "pairs")
-    nodes = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-    chosen = stage(described.join(nodes, "digest").groupBy("digest").agg(F.min("doc_id").alias("id")).select("id"), "chosen")
+    ends = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
+    chosen = stage(nodes.join(ends, "digest").select("id"), "chosen")
     if chosen.count() <= BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
 
@@ -243,9 +267,11 @@ def link_similar(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, and component_id, the smallest doc_id reachable by links."""
     described = stage(describe(docs), "shingle-sets")
     met = stage(meetings(docs, frequent_shingles(docs)), "meetings")
-    pairs = stage(met.where("b is not null").groupBy("a", "b").agg(F.count("*").alias("n")), "pairs")
+    nodes = stage(described.where("digest is not null").groupBy("digest").agg(
+        F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")), "nodes")
+    pairs = stage(plausible(met.where("b is not null").groupBy("a", "b").agg(F.count("*").alias("n")), nodes), "pairs")
     # The partner met most often joins each set to its component; other pairs matter only where sets are still apart.
-    links = stage(similar(pairs.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b"), docs, described), "links")
+    links = stage(similar(pairs.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b"), docs, nodes), "links")
     roots = stage(components(links), "roots")
 
     # Members of a crowd that are still apart.
@@ -259,7 +285,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         pairs = pairs.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
     open_pairs = pairs.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
-    more = stage(similar(missed.union(open_pairs), docs, described), "links")
+    more = stage(similar(plausible(missed.distinct(), nodes).union(open_pairs), docs, nodes), "links")
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 
