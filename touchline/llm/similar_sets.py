@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from touchline.llm.buckets import bucket_count, pack, unpack
 from touchline.llm.components import components
@@ -37,8 +37,10 @@ from touchline.session import stage
 SIZE = 5
 SKETCH = 1024
 CROWD = 8
+#: So many members of a crowd are compared with all others before those still apart are compared pairwise.
+CENTERS = 2
 #: So many of the most frequent shingles are put last in the order.
-FREQUENT = 20_000
+FREQUENT = 50_000
 #: Sets in one trie.
 BLOCK = 256
 #: Up to so many documents are picked by broadcasting their ids.
@@ -100,14 +102,18 @@ def describe(docs: DataFrame) -> DataFrame:
         measure, "doc_id long, size long, digest long, sketch array<long>")
 
 
+def may_be_similar(x: str, y: str) -> Column:
+    """Whether sizes and sketches of the rows ``x`` and ``y`` allow a similarity of 0.8."""
+    differing = F.aggregate(F.zip_with(f"{x}.sketch", f"{y}.sketch", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+                            F.lit(0), lambda total, n: total + n)
+    one, other = F.col(f"{x}.size"), F.col(f"{y}.size")
+    return (5 * F.least(one, other) >= 4 * F.greatest(one, other)) & (9 * differing <= one + other)
+
+
 def plausible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs whose sizes and sketches allow a similarity of 0.8."""
+    """The pairs (a, b) whose sizes and sketches allow a similarity of 0.8."""
     x, y = (nodes.select(F.col("digest").alias(end), F.struct("size", "sketch").alias(f"at_{end}")) for end in ("a", "b"))
-    differing = F.aggregate(F.zip_with("at_a.sketch", "at_b.sketch", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
-                            F.lit(0), lambda total, n: total + n)
-    size_a, size_b = F.col("at_a.size"), F.col("at_b.size")
-    return (pairs.join(x, "a").join(y, "b").where(5 * F.least(size_a, size_b) >= 4 * F.greatest(size_a, size_b))
-            .where(9 * differing <= size_a + size_b).select(*pairs.columns))
+    return pairs.join(x, "a").join(y, "b").where(may_be_similar("at_a", "at_b")).select(*pairs.columns)
 
 
 def frequent_shingles(docs: DataFrame, most: int = FREQUENT) -> dict[int, int]:
@@ -127,7 +133,7 @@ def frequent_shingles(docs: DataFrame, most: int = FREQUENT) -> dict[int, int]:
         start = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
         grams, counts, holders = grams[start], np.diff(np.append(start, len(grams))), holders[start]
         top = np.argsort(-counts, kind="stable")[:most]
-        top = top[counts[top] > CROWD]
+        top = top[counts[top] > 1]
         yield pa.RecordBatch.from_pydict({"gram": grams[top].view(np.int64), "n": counts[top], "holder": holders[top]})
 
     top = (docs.select("text").mapInArrow(count, "gram long, n long, holder long").groupBy("gram")
@@ -263,6 +269,13 @@ def similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
             .groupBy("a", "block").applyInArrow(walk, "a long, b long"))
 
 
+def still_apart(crowds: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of crowds whose sets are in several components, with their roots."""
+    rooted = crowds.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return stage(rooted.join(several.select("gram"), "gram"), "crowds")
+
+
 def link_similar(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, and component_id, the smallest doc_id reachable by links."""
     described = stage(describe(docs), "shingle-sets")
@@ -274,20 +287,24 @@ def link_similar(docs: DataFrame) -> DataFrame:
     links = stage(similar(pairs.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b"), docs, nodes), "links")
     roots = stage(components(links), "roots")
 
-    # Members of a crowd that are still apart.
-    crowd = met.where("b is null").join(roots, F.col("a") == F.col("node"), "left").select(
-        "gram", F.col("a").alias("node"), "left", "size", F.coalesce("root", "a").alias("root"))
-    apart = crowd.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    crowd = stage(crowd.join(apart.select("gram"), "gram"), "crowds")
-    one, other = crowd.alias("x"), crowd.alias("y")
+    crowds = met.where("b is null").select("gram", F.col("a").alias("node"), "left").join(
+        nodes.select(F.col("digest").alias("node"), "size", "sketch"), "node")
+    for turn in range(CENTERS):
+        # Another member of each crowd in the middle joins those that the ones before were not similar to.
+        apart = still_apart(crowds, roots)
+        center = apart.groupBy("gram").agg(F.min_by(F.struct("node", "size", "sketch"), F.xxhash64("node", F.lit(turn))).alias("c"))
+        near = apart.alias("x").join(center, "gram").where((F.col("x.node") != F.col("c.node")) & may_be_similar("x", "c"))
+        links = links.unionByName(stage(similar(near.select(F.col("x.node").alias("a"), F.col("c.node").alias("b")), docs, nodes), "links"))
+        roots = stage(components(links), "roots")
+
+    apart = still_apart(crowds, roots)
     close = F.expr("x.gram = y.gram and x.root < y.root and 9 * least(x.left, y.left) >= 4 * (x.size + y.size)")
-    missed = one.join(other, close).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    missed = apart.alias("x").join(apart.alias("y"), close & may_be_similar("x", "y")).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     for end in ("a", "b"):
         pairs = pairs.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
     open_pairs = pairs.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
-    more = stage(similar(plausible(missed.distinct(), nodes).union(open_pairs), docs, nodes), "links")
-    if not more.isEmpty():
-        roots = components(links.unionByName(more))
+    roots = components(links.unionByName(similar(missed.union(open_pairs), docs, nodes)))
 
     rooted = described.join(roots, F.col("digest") == F.col("node"), "left").select(
         "doc_id", "size", F.coalesce("root", "digest").alias("root"))
