@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--max-gw", type=int, default=38)
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
-    spark = build_session(master=args.master) if args.master else build_session()
+    spark = build_session(master=args.master)
     if args.command == "backfill":
         report = pipelines.backfill(spark, args.feeds, args.root, args.season, args.max_gw)
         report.status.orderBy("season", "gameweek", "dataset").show(1000, truncate=False)

@@ -31,7 +31,8 @@ def home_away_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def team_xg_overperformance(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return analytics.team_xg_overperformance(wh.int_match_team_unpivoted, wh.team_competitions)
+    return analytics.team_xg_overperformance(
+        wh.int_match_team_unpivoted, analytics.match_competitions(wh.bronze.table("matches")))
 
 
 def top_scorers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -72,6 +72,13 @@ def home_away_split(stg_matches: DataFrame) -> DataFrame:
              "xg_for", "xg_against"))
 
 
+def match_competitions(bronze_matches: DataFrame) -> DataFrame:
+    """The competition in which each team played its season's matches."""
+    sides = [bronze_matches.select(F.col(side).alias("team_code"), "season", "competition")
+             for side in ("home_team", "away_team")]
+    return sides[0].unionByName(sides[1]).groupBy("team_code", "season").agg(F.min("competition").alias("competition"))
+
+
 def team_xg_overperformance(unpivoted: DataFrame, team_competitions: DataFrame) -> DataFrame:
     """Goals minus expected goals per team and season, ranked within its competition."""
     rows = scored(unpivoted).where(F.col("expected_goals_xg").isNotNull())

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from touchline.plans import dimensions as dims
 from touchline.plans import facts, intermediate, marts, staging
-from touchline.plans.ingest import IngestResult, ingest_dataset
+from touchline.plans.ingest import IngestResult, ingest_dataset, resolve
 from touchline.session import stage
 from touchline.sources.contracts import contract
+from touchline.sources.feeds import read_feed
 
 
 class Bronze:
@@ -54,10 +55,21 @@ class Bronze:
         return cls(lambda name: tables[name])
 
     @classmethod
-    def from_path(cls, spark: SparkSession, root: str) -> "Bronze":
-        """Bronze tables stored as partitioned Parquet folders under ``root``."""
-        from touchline.sources.sinks import read_bronze
-        return cls(lambda name: read_bronze(spark, root, name))
+    def from_path(cls, spark: SparkSession, root: str, source_dir: str | None = None) -> "Bronze":
+        """Bronze tables stored as partitioned Parquet folders under ``root``.
+
+        A dataset not loaded yet is an empty table with the types of its feed
+        in ``source_dir``, if that is given.
+        """
+        from touchline.sources.sinks import bronze_exists, read_bronze
+
+        def load(name: str) -> DataFrame:
+            if source_dir is None or bronze_exists(spark, root, name):
+                return read_bronze(spark, root, name)
+            none = resolve(read_feed(spark, source_dir, name).limit(0), contract(name), materialize=False)
+            return none.bronze.select(*none.contract.bronze_columns())
+
+        return cls(load)
 
     def table(self, dataset: str) -> DataFrame:
         if dataset not in self._tables:

@@ -70,6 +70,9 @@ def write_load(result: IngestResult, root: str) -> None:
     rk = replace_key(c)
     applied = result.batches.where(F.col("applied"))
     bronze_sizes = applied.groupBy(*rk).agg(F.sum("rows_valid").alias("rows"))
+    # A batch without a valid row replaces its partition by nothing.
+    emptied = bronze_sizes.where(F.col("rows") == 0).select(*rk)
+    clear_partitions(result.bronze.sparkSession, root, c.dataset, emptied)
     write_partitions(result.bronze, bronze_path(root, c.dataset), rk, bronze_sizes)
     rejected = result.quarantine.withColumn(MARKER, F.lit(False))
     markers = applied.select(*rk).distinct()

@@ -23,11 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.plans.ingest import ERROR_COLUMN, IngestResult, replace_key, resolve
+from touchline.functions.columns import folder_gameweek
+from touchline.plans.ingest import ERROR_COLUMN, LOAD_GAMEWEEK, IngestResult, replace_key, resolve
 from touchline.plans.load import write_and_check
 from touchline.plans.warehouse import Bronze, Warehouse
 from touchline.session import ensure_checkpoint_dir, stage
-from touchline.sources.contracts import DATASETS, contract
+from touchline.sources.contracts import DATASETS, FeedContract, contract
+from touchline.sources.feeds import table_path
 from touchline.sources.sinks import bronze_exists, read_bronze, write_partitions
 
 STATE_BUCKETS = 64
@@ -37,6 +39,12 @@ def feed_stream(spark: SparkSession, source_dir: str, dataset_or_table: str,
                 files_per_trigger: int | None = None) -> DataFrame:
     """A feed folder as a stream of landed files (one table's files only)."""
     table = contract(dataset_or_table).table if dataset_or_table in DATASETS else dataset_or_table
+    folder = table_path(source_dir, table)
+    if _is_folder(spark, folder):
+        reader = spark.readStream.schema(spark.read.parquet(folder).schema)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        return reader.parquet(folder)
     # The table's own file, or later drops named "<table>-<anything>.parquet";
     # a plain prefix would also match other tables ("players" and "playerstats").
     pattern = f"{{{table}.parquet,{table}-*.parquet}}"
@@ -70,10 +78,11 @@ def _apply_batch(spark: SparkSession, rows: DataFrame, dataset: str, root: str,
     fails its batch.
     """
     c = contract(dataset)
+    rows = _not_superseded(spark, rows, c, root)
     result = resolve(rows, c, loaded_at)
     if c.unique_match_id and bronze_exists(spark, root, dataset):
         rk = replace_key(c)
-        touched = result.batches.select(*rk).distinct()
+        touched = result.batches.where(F.col("applied")).select(*rk).distinct()
         existing = spark.read.parquet(f"{root.rstrip('/')}/bronze/{dataset}")
         loaded = existing.join(touched, rk, "left_anti").select("match_id").distinct()
         key = ["competition", "season", "gw_folder", "landed_at"]
@@ -89,6 +98,31 @@ def _apply_batch(spark: SparkSession, rows: DataFrame, dataset: str, root: str,
     return result
 
 
+def _landings_path(root: str, dataset: str) -> str:
+    return f"{root.rstrip('/')}/landings/{dataset}"
+
+
+def _not_superseded(spark: SparkSession, rows: DataFrame, c: FeedContract, root: str) -> DataFrame:
+    """Rows of batches at least as new as what was loaded under their replace key."""
+    path = _landings_path(root, c.dataset)
+    if not _exists(spark, path):
+        return rows
+    rk = replace_key(c)
+    loaded = spark.read.parquet(path).groupBy(*rk).agg(F.max("landed_at").alias("_loaded"))
+    keyed = rows if LOAD_GAMEWEEK not in rk else rows.withColumn(LOAD_GAMEWEEK, folder_gameweek("gw_folder"))
+    newer = F.col("_loaded").isNull() | (F.col("landed_at") >= F.col("_loaded"))
+    return keyed.join(loaded, rk, "left").where(newer).select(*rows.columns)
+
+
+def _load_batch(spark: SparkSession, rows: DataFrame, dataset: str, root: str, loaded_at: Column | None) -> IngestResult:
+    """Apply one micro-batch, write it, and note the landing times now loaded."""
+    result = _apply_batch(spark, rows, dataset, root, loaded_at)
+    write_and_check(spark, result, root)
+    (result.batches.where(F.col("applied")).select(*replace_key(result.contract), "landed_at")
+     .write.mode("append").parquet(_landings_path(root, dataset)))
+    return result
+
+
 def ingest_stream(spark: SparkSession, source_dir: str, dataset: str, root: str, checkpoint: str,
                   loaded_at: Column | None = None, wait: bool = True) -> StreamingQuery:
     """Stream one dataset's landed files into bronze under ``root``.
@@ -101,7 +135,7 @@ def ingest_stream(spark: SparkSession, source_dir: str, dataset: str, root: str,
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        write_and_check(spark, _apply_batch(spark, batch, dataset, root, loaded_at), root)
+        _load_batch(spark, batch, dataset, root, loaded_at)
 
     runner = run_to_end if wait else start_to_end
     return runner(feed_stream(spark, source_dir, dataset), handle, checkpoint)
@@ -168,8 +202,7 @@ def league_table_stream(spark: SparkSession, source_dir: str, root: str, teams:
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        result = _apply_batch(spark, batch, "matches", root, loaded_at)
-        write_and_check(spark, result, root)
+        result = _load_batch(spark, batch, "matches", root, loaded_at)
         seasons = batch.select("season").distinct()
         matches = read_bronze(spark, root, "matches", result.bronze.schema).join(seasons, "season", "left_semi")
         wh = Warehouse(Bronze.from_tables({"matches": matches, "teams": teams}))
@@ -183,3 +216,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
