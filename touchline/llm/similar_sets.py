@@ -269,12 +269,11 @@ def similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
             .groupBy("a", "block").applyInArrow(walk, "a long, b long"))
 
 
-def still_apart(crowds: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The members of crowds whose sets are in several components, with their roots, sizes and sketches."""
+def still_apart(crowds: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of crowds whose sets are in several components, with their roots."""
     rooted = crowds.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    described = nodes.select(F.col("digest").alias("node"), "size", "sketch")
-    return stage(rooted.join(several.select("gram"), "gram").join(described, "node"), "crowds")
+    return stage(rooted.join(several.select("gram"), "gram"), "crowds")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -291,13 +290,13 @@ def link_similar(docs: DataFrame) -> DataFrame:
     crowds = met.where("b is null").select("gram", F.col("a").alias("node"), "left")
     for turn in range(CENTERS):
         # Another member of each crowd in the middle joins those that the ones before were not similar to.
-        apart = still_apart(crowds, roots, nodes)
-        center = apart.groupBy("gram").agg(F.min_by(F.struct("node", "size", "sketch"), F.xxhash64("node", F.lit(turn))).alias("c"))
-        near = apart.alias("x").join(center, "gram").where((F.col("x.node") != F.col("c.node")) & may_be_similar("x", "c"))
-        links = links.unionByName(stage(similar(near.select(F.col("x.node").alias("a"), F.col("c.node").alias("b")), docs, nodes), "links"))
+        apart = still_apart(crowds, roots)
+        center = apart.groupBy("gram").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("b"))
+        near = apart.join(center, "gram").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+        links = links.unionByName(stage(similar(plausible(near, nodes), docs, nodes), "links"))
         roots = stage(components(links), "roots")
 
-    apart = still_apart(crowds, roots, nodes)
+    apart = still_apart(crowds, roots).join(nodes.select(F.col("digest").alias("node"), "size", "sketch"), "node")
     close = F.expr("x.gram = y.gram and x.root < y.root and 9 * least(x.left, y.left) >= 4 * (x.size + y.size)")
     missed = apart.alias("x").join(apart.alias("y"), close & may_be_similar("x", "y")).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b"))
