@@ -48,6 +48,9 @@ def test_components_match_all_pairs(spark):
     for _ in range(12):  # a chain whose ends are not similar
         drift = drift[2:] + text(2)
         texts.append(" ".join(drift))
+    long = text(2300)
+    texts += [" ".join(changed(long[:n], k)) for n, k in ((2300, 0), (2300, 20), (2040, 0), (2056, 70), (1900, 3))]
+    texts += [" ".join(text(n)) for n in (1020, 2050, 2300)]
     expected = all_pairs(texts)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, gram string")
     out = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.link_similar(docs).collect()}

@@ -13,9 +13,10 @@ together.  Where more than ``CROWD`` sets meet at a shingle, each is compared
 with one of them first; later only sets that are still in different components
 are compared with each other.
 
-Before any set is sent anywhere, a sketch of ``SKETCH`` bits rules pairs out: each
-shingle flips one bit, so sets differ by at least as many shingles as their
-sketches by bits.
+Before any set is sent anywhere, sketches rule pairs out: each shingle flips one
+bit, so sets differ by at least as many shingles as their sketches by bits.  A
+sketch has about as many bits as its set has shingles, as one much shorter
+tells nothing about a long text, and ``SKETCH`` bits at least.
 
 Texts without words have no set and no links; a text of one to four words has
 its whole word sequence as only shingle.  Rows that share a doc_id are each
@@ -84,19 +85,18 @@ class Sets:
 
 def describe(docs: DataFrame) -> DataFrame:
     """doc_id, and size, digest and sketch of every document's set; the digest is null for an empty set."""
-    longs = SKETCH // 64
-
     def measure(batches):
         for batch in chunks(batches):
             sets = Sets(batch.column("text"))
-            sketch = np.zeros(batch.num_rows * longs, np.uint64)
-            bit = sets.gram % np.uint64(SKETCH)
-            np.bitwise_xor.at(sketch, sets.text * longs + (bit >> np.uint64(6)).astype(np.int64),
+            bits = 1 << np.ceil(np.log2(np.maximum(sets.sizes, SKETCH))).astype(np.int64)
+            start = np.append(0, np.cumsum(bits // 64))
+            sketch = np.zeros(start[-1], np.uint64)
+            bit = sets.gram % bits[sets.text].astype(np.uint64)
+            np.bitwise_xor.at(sketch, start[sets.text] + (bit >> np.uint64(6)).astype(np.int64),
                               np.uint64(1) << (bit & np.uint64(63)))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "size": sets.sizes, "digest": pa.array(sets.digest, mask=sets.sizes == 0),
-                "sketch": pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * longs, pa.int32()),
-                                                   pa.array(sketch.view(np.int64)))})
+                "sketch": pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(sketch.view(np.int64)))})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         measure, "doc_id long, size long, digest long, sketch array<long>")
@@ -104,7 +104,14 @@ def describe(docs: DataFrame) -> DataFrame:
 
 def may_be_similar(x: str, y: str) -> Column:
     """Whether sizes and sketches of the rows ``x`` and ``y`` allow a similarity of 0.8."""
-    differing = F.aggregate(F.zip_with(f"{x}.sketch", f"{y}.sketch", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+    length = F.least(F.size(f"{x}.sketch"), F.size(f"{y}.sketch"))
+
+    def folded(sketch: str) -> Column:
+        """The sketch at the other one's length; similar sets have sketches of equal or double length."""
+        halves = F.slice(sketch, F.lit(1), length), F.slice(sketch, length + 1, length)
+        return F.when(F.size(sketch) == length, F.col(sketch)).otherwise(F.zip_with(*halves, lambda p, q: p.bitwiseXOR(q)))
+
+    differing = F.aggregate(F.zip_with(folded(f"{x}.sketch"), folded(f"{y}.sketch"), lambda p, q: F.bit_count(p.bitwiseXOR(q))),
                             F.lit(0), lambda total, n: total + n)
     one, other = F.col(f"{x}.size"), F.col(f"{y}.size")
     return (5 * F.least(one, other) >= 4 * F.greatest(one, other)) & (9 * differing <= one + other)
