@@ -291,8 +291,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")), "nodes")
     pairs = stage(plausible(met.where("b is not null").groupBy("a", "b").agg(F.count("*").alias("n")), nodes), "pairs")
     # The partner met most often joins each set to its component; other pairs matter only where sets are still apart.
-    links = stage(similar(pairs.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b"), docs, nodes), "links")
-    roots = stage(components(links), "roots")
+    roots = components(similar(pairs.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b"), docs, nodes))
 
     crowds = met.where("b is null").select("gram", F.col("a").alias("node"), "left")
     for turn in range(CENTERS):
@@ -300,8 +299,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
         apart = still_apart(crowds, roots)
         center = apart.groupBy("gram").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("b"))
         near = apart.join(center, "gram").where("node != b").select(F.col("node").alias("a"), "b").distinct()
-        links = links.unionByName(stage(similar(plausible(near, nodes), docs, nodes), "links"))
-        roots = stage(components(links), "roots")
+        roots = components(roots.toDF("a", "b").unionByName(similar(plausible(near, nodes), docs, nodes)))
 
     apart = still_apart(crowds, roots).join(nodes.select(F.col("digest").alias("node"), "size", "sketch"), "node")
     close = F.expr("x.gram = y.gram and x.root < y.root and 9 * least(x.left, y.left) >= 4 * (x.size + y.size)")
@@ -310,7 +308,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         pairs = pairs.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
     open_pairs = pairs.where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b")
-    roots = components(links.unionByName(similar(missed.union(open_pairs), docs, nodes)))
+    roots = components(roots.toDF("a", "b").unionByName(similar(missed.union(open_pairs), docs, nodes)))
 
     rooted = described.join(roots, F.col("digest") == F.col("node"), "left").select(
         "doc_id", "size", F.coalesce("root", "digest").alias("root"))
