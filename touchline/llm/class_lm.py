@@ -165,6 +165,8 @@ SUMS = "doc_id long, n_tokens long, n_known long, n_rare long, log_counts double
 def _rare_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Sums over the words outside the core, from their counts in all rows marked ``learn``."""
     buckets = bucket_count(docs.sparkSession)
+    # Every bucket of words answers every home of documents, so homes are no more than the tasks that read them.
+    homes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches):
         for batch in chunks(batches):
@@ -188,7 +190,7 @@ def _rare_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
         count = np.bincount(which, learned, len(distinct)).astype(np.int64)
         new = np.zeros(len(word), np.int32)
         new[np.unique(which, return_index=True)[1]] = 1
-        home = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        home = (mix(ids.view(np.uint64)) % np.uint64(homes)).astype(np.int64)
         return pa.Table.from_batches([pack(home, {
             "doc_id": ids, "uses": uses, "count": count[which], "new": new * (count[which] > 0).astype(np.int32)})])
 
