@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.plans import analytics
 from touchline.plans.warehouse import Warehouse, warehouse_from_feeds
 from touchline.session import prepare_session
-from touchline.sources.feeds import read_feed
+from touchline.sources.feeds import read_feed, read_table
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -74,3 +74,24 @@ def approx_distinct_players(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_minutes_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_minutes_quantiles(read_feed(spark, source_dir, "playermatchstats"))
+
+
+def team_recent_form(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.team_recent_form(_wh(spark, source_dir).bronze.table("matches"))
+
+
+def player_value_per_million(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.player_value_per_million(wh.stg_playerstats, wh.int_player_team_history)
+
+
+def fixture_result_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    bronze = _wh(spark, source_dir).bronze
+    return analytics.fixture_result_reconciliation(bronze.table("fixtures"), bronze.table("matches"))
+
+
+def goalkeeper_shot_stopping(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.goalkeeper_shot_stopping(
+        wh.bronze.table("playermatchstats"), read_table(spark, source_dir, "playermatchdetails"),
+        wh.int_player_team_history)

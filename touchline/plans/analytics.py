@@ -7,12 +7,15 @@ partition by the team or player, so each window group stays small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import folder_gameweek
 from touchline.operators.aggregates import result_aggs
+from touchline.operators.joins import point_in_time_join
 from touchline.operators.reshape import unpivot_sides
 from touchline.operators.windows import collapse_runs, rank_standings
+from touchline.plans.ingest import latest_batches
 from touchline.plans.intermediate import UNPIVOT_SIDED
 
 
@@ -203,3 +206,104 @@ def approx_minutes_quantiles(playermatchstats: DataFrame, accuracy: int = 10000)
         F.percentile_approx("minutes_played", [0.5, 0.9], accuracy).alias("_q"))
         .select("competition", "season", "n", F.col("_q")[0].cast("bigint").alias("p50"),
                 F.col("_q")[1].cast("bigint").alias("p90")))
+
+
+def team_recent_form(bronze_matches: DataFrame, last: int = 5) -> DataFrame:
+    """Points and goal difference over each team's last scored matches after every gameweek.
+
+    A team has a row for every gameweek its competition played, from its own
+    first scored match on.  A postponed match counts from its gameweek on, at
+    the place of its kickoff time.  Windows cover one team's season.
+    """
+    keys = ["competition", "season", "team_code"]
+    sides = unpivot_sides(bronze_matches, ["competition", "season", "gameweek", "match_id", "kickoff_time"],
+                          {k: UNPIVOT_SIDED[k] for k in ("team_code", "score")}, {"opponent_score": "score"})
+    margin = F.col("score") - F.col("opponent_score")
+    points = F.when(margin > 0, 3).when(margin == 0, 1).otherwise(0)
+    played = scored(sides).select(*keys, "gameweek", F.struct(
+        "kickoff_time", "match_id", points.alias("points"), margin.alias("margin")).alias("match"))
+    gameweeks = bronze_matches.select("competition", "season", "gameweek").distinct()
+    spine = (played.groupBy(*keys).agg(F.min("gameweek").alias("first"))
+             .join(gameweeks, ["competition", "season"]).where("gameweek >= first")
+             .select(*keys, "gameweek", F.lit(None).cast(played.schema["match"].dataType).alias("match")))
+    weekly = played.unionByName(spine).groupBy(*keys, "gameweek").agg(F.collect_list("match").alias("matches"))
+    so_far = Window.partitionBy(*keys).orderBy("gameweek").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    recent = weekly.withColumn("recent", F.slice(
+        F.sort_array(F.flatten(F.collect_list("matches").over(so_far)), asc=False), 1, last))
+
+    def total(field: str) -> Column:
+        return F.aggregate(F.col("recent")[field].cast("array<bigint>"), F.lit(0).cast("bigint"), lambda x, y: x + y)
+
+    return recent.select("competition", "season", F.col("gameweek").cast("bigint").alias("gameweek"), "team_code",
+                         F.size("recent").cast("bigint").alias("matches"), total("points").alias("points"),
+                         total("margin").alias("goal_difference"))
+
+
+def player_value_per_million(stg_playerstats: DataFrame, history: DataFrame) -> DataFrame:
+    """Season points per million of price, ranked within each season and position.
+
+    A player's latest snapshot of the season gives points and price, and the
+    history period around it the position.
+    """
+    latest = stg_playerstats.groupBy("id", "season").agg(
+        F.max("gameweek").cast("bigint").alias("gameweek"),
+        F.max_by(F.struct("total_points", "now_cost"), "gameweek").alias("at"))
+    rows = latest.select("id", "season", "gameweek", F.col("at.total_points").cast("bigint").alias("total_points"),
+                         F.col("at.now_cost").cast("double").alias("now_cost"))
+    rows = point_in_time_join(rows, history, {"id": "player_id", "season": "season"}, "gameweek",
+                              "gameweek_effective_from", "gameweek_effective_to", {"position": "position"})
+    value = F.col("total_points") / F.when(F.col("now_cost") != 0, F.col("now_cost"))
+    ranks = Window.partitionBy("season", "position").orderBy(F.desc_nulls_last("points_per_million"))
+    return rows.withColumn("points_per_million", value).select(
+        "id", "season", "gameweek", "position", "total_points", "now_cost", "points_per_million",
+        F.rank().over(ranks).alias("rank_in_position"))
+
+
+def fixture_result_reconciliation(bronze_fixtures: DataFrame, bronze_matches: DataFrame,
+                                  season: str = "2025-2026") -> DataFrame:
+    """Where a season's fixture list and match feed disagree: one row per match and issue."""
+    compared = ["gameweek", "home_team", "away_team", "home_score", "away_score"]
+
+    def side(df: DataFrame, name: str, *more: str) -> DataFrame:
+        return df.where(F.col("season") == season).select("match_id", F.struct(
+            *(F.col(c).cast("double").alias(c) for c in compared), *more).alias(name))
+
+    both = side(bronze_fixtures, "fixture", "finished").join(side(bronze_matches, "match"), "match_id", "full")
+    none = F.lit(None).cast("double")
+
+    def issue(name: str, when: Column, fixture: Column = none, match: Column = none) -> Column:
+        return F.when(when, F.struct(F.lit(name).alias("issue"), fixture.alias("fixture_value"), match.alias("match_value")))
+
+    in_both = F.col("fixture").isNotNull() & F.col("match").isNotNull()
+    issues = [issue("missing result", F.col("match").isNull() & F.col("fixture.finished")),
+              issue("missing fixture", F.col("fixture").isNull())]
+    issues += [issue(c, in_both & ~F.col(f"fixture.{c}").eqNullSafe(F.col(f"match.{c}")),
+                     F.col(f"fixture.{c}"), F.col(f"match.{c}")) for c in compared]
+    return both.select("match_id", F.inline(F.array_compact(F.array(*issues))))
+
+
+def goalkeeper_shot_stopping(playermatchstats: DataFrame, details: DataFrame, history: DataFrame) -> DataFrame:
+    """Season record of every goalkeeper, ranked by goals prevented within the competition.
+
+    ``details`` are landed rows with the shot-quality measures.  A row of
+    either feed counts if its player was a goalkeeper in the gameweek of its
+    folder; the feeds are summed apart, so neither needs the other's row.
+    """
+    keys = ["competition", "season", "player_id"]
+
+    def in_goal(rows: DataFrame) -> DataFrame:
+        return point_in_time_join(rows, history, {"player_id": "player_id", "season": "season"}, "gameweek",
+                                  "gameweek_effective_from", "gameweek_effective_to",
+                                  {"position": "held"}).where("held = 'Goalkeeper'")
+
+    stats = in_goal(playermatchstats.select(*keys, "gameweek", "saves", "goals_conceded")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("saves").cast("bigint").alias("saves"),
+        F.sum("goals_conceded").cast("bigint").alias("goals_conceded"))
+    shots = latest_batches(details).dropDuplicates().select(
+        *keys, folder_gameweek("gw_folder").alias("gameweek"), "xgot_faced", "goals_prevented")
+    shots = in_goal(shots).groupBy(*keys).agg(
+        *(F.round(F.sum(c), 2).alias(c) for c in ("xgot_faced", "goals_prevented")))
+    ranks = Window.partitionBy("competition", "season").orderBy(F.desc_nulls_last("goals_prevented"))
+    return stats.join(shots, keys, "left").select(
+        *keys, "matches", "saves", "goals_conceded", "xgot_faced", "goals_prevented",
+        F.rank().over(ranks).alias("rank_in_competition"))

@@ -354,11 +354,13 @@ def resolve(feed: DataFrame, c: FeedContract, loaded_at: Column | None = None,
 
 
 def ingest_dataset(spark: SparkSession, source_dir: str, dataset: str,
-                   loaded_at: Column | None = None, materialize: bool = True) -> IngestResult:
-    """Resolve one dataset's landed feed into its bronze state."""
+                   loaded_at: Column | None = None, materialize: bool = True,
+                   landed: Column | None = None) -> IngestResult:
+    """Resolve one dataset's landed feed, or the rows of it that ``landed`` picks, into its bronze state."""
     c = contract(dataset)
     prepare_session(spark)
-    return resolve(read_feed(spark, source_dir, dataset), c, loaded_at, materialize=materialize)
+    feed = read_feed(spark, source_dir, dataset)
+    return resolve(feed if landed is None else feed.where(landed), c, loaded_at, materialize=materialize)
 
 
 def bronze_table(spark: SparkSession, source_dir: str, dataset: str,

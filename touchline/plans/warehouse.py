@@ -30,9 +30,12 @@ class Bronze:
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, source_dir: str, loaded_at: Column | None = None,
-                   stage_tables: bool = True) -> "Bronze":
+                   stage_tables: bool = True, landed: Callable[[str], Column] | None = None) -> "Bronze":
         """Bronze as the state after applying every landed batch in order.
 
+        ``landed`` gives, for a dataset, the condition on its landed rows that
+        had arrived at some earlier state; by default all have.
+
         With ``stage_tables`` each dataset's bronze is written once to the
         shared folder and every model reads that table.
         """
@@ -43,7 +46,8 @@ class Bronze:
                 # Datasets with the shared-match-id check read their clean
                 # rows three times (status, id check, bronze): write them once.
                 reread = contract(dataset).unique_match_id
-                results[dataset] = ingest_dataset(spark, source_dir, dataset, loaded_at, materialize=reread)
+                results[dataset] = ingest_dataset(spark, source_dir, dataset, loaded_at, materialize=reread,
+                                                  landed=landed(dataset) if landed else None)
             res = results[dataset]
             bronze = res.bronze.select(*res.contract.bronze_columns())
             return stage(bronze, f"bronze-{dataset}") if stage_tables else bronze
