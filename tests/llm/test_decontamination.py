@@ -47,3 +47,11 @@ def test_matches_a_plain_search(spark):
         assert out[i].contaminated == (expected[1] > 0)
     assert decontamination.decontaminate(rows.limit(0), bench).count() == 0
     assert not decontamination.decontaminate(rows, bench.limit(0)).where("contaminated").count()
+
+
+def test_rows_without_an_id_have_their_own_hits(spark):
+    item = " ".join(f"q{i}" for i in range(12))
+    rows = [(None, f"see {item}"), (None, "nothing here"), (3, "nothing here"), (3, item), (None, None)]
+    out = decontamination.decontaminate(spark.createDataFrame(rows, "doc_id long, text string"),
+                                        spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in out.collect()) == [(0, 0, 0), (0, 2, 0), (0, 13, 12), (3, 2, 0), (3, 12, 12)]

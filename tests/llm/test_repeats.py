@@ -45,3 +45,18 @@ def test_matches_a_plain_search(spark):
             assert gone == 0 or out[i].text == " ".join(kept)
             assert gone or out[i].text == texts[i]
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_documents_of_their_own(spark):
+    passage = " ".join(f"p{i}" for i in range(20))
+    long, short = " ".join(f"a{i}" for i in range(60)), "only four clean words"
+    rows = [(1, passage), (None, f"{long} {passage}"), (None, short), (None, None), (2, f"{long[:80]} {passage}"), (2, short),
+            (None, f"other words {passage} end"), (None, long[:80] + " z"), (None, long[:80] + " z")]
+    out = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 3).collect()
+    assert len(out) == len(rows)
+    texts = [r.text for r in out]
+    assert texts.count(short) == 2 and texts.count("other words end") == 1 and texts.count(passage) == 1
+    assert sorted(r.doc_id for r in out if r.doc_id) == [1, 2, 2]
+    # Each passage stays in one row only.
+    everything = "\n".join(t or "" for t in texts)
+    assert everything.count("p0 p1 p2") == 1 and everything.count("a0 a1 a2") == 1

@@ -9,13 +9,14 @@ for word.
 Words are runs of ASCII letters and digits and of all other characters outside
 ASCII, with A-Z in lower case.  Null and empty texts have no words and items
 without words no windows.  Items without an id still mark words but are not
-listed.  Rows with the same doc_id are taken for copies of one document.
+listed.  Every row is a document of its own, whether it has a doc_id or not.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from touchline.llm.rows import ROW, number_rows
 from touchline.session import stage
 
 WINDOW = 10
@@ -72,9 +73,9 @@ def tokenized(rows: DataFrame, key: str, kind: str) -> DataFrame:
 
 
 def find_hits(docs: DataFrame, benchmark: DataFrame, prints: DataFrame) -> DataFrame:
-    """Where windows of ``benchmark`` (item_id, text) stand in ``docs`` (doc_id, text): id, start, size, items.
+    """Where windows of ``benchmark`` (item_id, text) stand in ``docs`` (numbered, text): id, start, size, items.
 
-    ``prints`` holds the fingerprints of every document (id, prints).
+    ``prints`` holds the fingerprints of every document (id, prints).  An id is a row's number.
     """
     items = tokenized(benchmark, "item_id", "string")
     length = F.size("words")
@@ -87,18 +88,19 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, prints: DataFrame) -> DataF
     wanted = bounded(fingerprints(items).select(F.explode_outer("prints").alias("print")).distinct())
     shared = stage(prints.select("id", F.explode_outer("prints").alias("print")).join(wanted, "print")
                    .select("id").distinct(), "shared-prints")
-    near = docs.join(bounded(shared), F.col("doc_id").cast("long").eqNullSafe(F.col("id")), "left_semi")
-    found = windows(tokenized(near, "doc_id", "long"), WINDOW).join(known(WINDOW), "window").withColumn("size", F.lit(WINDOW))
+    near = docs.join(bounded(shared), F.col(ROW) == F.col("id"), "left_semi")
+    found = windows(tokenized(near, ROW, "long"), WINDOW).join(known(WINDOW), "window").withColumn("size", F.lit(WINDOW))
     for size in short:
-        every = windows(tokenized(docs, "doc_id", "long"), size)
+        every = windows(tokenized(docs, ROW, "long"), size)
         found = found.unionByName(every.join(known(size), "window").withColumn("size", F.lit(size)))
     return found.select("id", "start", "size", "items")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: n_words, n_hit (words inside benchmark windows), the items found, and contaminated."""
-    prints = stage(fingerprints(tokenized(docs, "doc_id", "long"))
-                   .select("id", F.size("words").cast("long").alias("n_words"), "prints"), "prints")
+    docs = number_rows(docs).select(ROW, F.col("doc_id").cast("long"), "text")
+    prints = stage(fingerprints(docs.select(F.col(ROW).alias("id"), "doc_id", words(F.col("text")).alias("words")))
+                   .select("id", "doc_id", F.size("words").cast("long").alias("n_words"), "prints"), "prints")
     spans = F.array_sort(F.collect_set(F.struct("start", "size")))
     covered = F.aggregate(
         spans, F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n")),
@@ -109,5 +111,5 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         covered.alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     items = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return prints.alias("p").join(hits.alias("h"), F.col("p.id").eqNullSafe(F.col("h.id")), "left").select(
-        F.col("p.id").alias("doc_id"), "n_words", n_hit.alias("n_hit"), items.alias("items"), (n_hit > 0).alias("contaminated"))
+    return prints.alias("p").join(hits.alias("h"), F.col("p.id") == F.col("h.id"), "left").select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), items.alias("items"), (n_hit > 0).alias("contaminated"))

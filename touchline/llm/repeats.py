@@ -16,8 +16,8 @@ The ``FREQUENT`` most frequent windows, which could fill a shard with copies,
 are broadcast with their smallest documents and decided where they stand.
 
 Words are runs of characters other than white space.  Null and empty texts have
-none.  Rows without a doc_id come after all others; rows with the same doc_id
-are taken for copies of one document.
+none.  Every row is a document of its own.  Rows without a doc_id come after all
+others, and rows that share one come in the order of ``number_rows``.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, functions as F
 
 from touchline.llm.buckets import bucket_count, pack, unpack
+from touchline.llm.rows import ROW, number_rows
 from touchline.llm.words import Words, chunks, mix, words_of
 from touchline.session import stage
 
@@ -297,10 +298,11 @@ def remove_repeats(docs: DataFrame, most_frequent: int = FREQUENT) -> DataFrame:
 
     A text that loses no word stays as it is.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("id"), "text")
+    numbered = number_rows(docs)
+    texts = numbered.select(F.col(ROW).alias("id"), "text")
     frequent, first = frequent_windows(texts, most_frequent)
     columns = [F.col(name).alias(f"in_{i}") for i, name in enumerate(docs.columns)]
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("id"), "text", *columns)
+    rows = numbered.select(F.col(ROW).alias("id"), "text", *columns)
     found = with_places(rows, find_repeats(texts, frequent))
     width, text_at = len(columns), docs.columns.index("text")
     names = [*(f"in_{i}" for i in range(width)), "n_words", "n_removed"]
