@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from touchline.llm import decontamination, pieces, quality, repeats, similar_sets
 from touchline.llm.queries import VOCABULARY, read
+from touchline.llm.rows import ROW, number_rows
 from touchline.session import stage
 
 
@@ -22,10 +23,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each component of near duplicates."""
-    linked = similar_sets.link_similar(docs)
+    """One row of each component of near duplicates, that with the smallest id; repeated rows without words go too."""
+    rows = number_rows(docs)
+    linked = similar_sets.link_similar(rows.select(F.col(ROW).alias("doc_id"), "text"))
     others = linked.where("component_id != doc_id").select(F.col("doc_id").alias("other"))
-    return docs.join(others, F.col("doc_id") == F.col("other"), "left_anti")
+    # Texts without words are in no component; of equal rows the first stays.
+    wordless = rows.where(F.coalesce(F.col("text"), F.lit("")).rlike(r"^[ \t\n\x0B\f\r]*$"))
+    first = wordless.groupBy("doc_id", "text").agg(F.min(ROW).alias("first"))
+    repeated = wordless.join(first, F.col(ROW) == F.col("first"), "left_anti").select(F.col(ROW).alias("other"))
+    return rows.join(others.unionByName(repeated), F.col(ROW) == F.col("other"), "left_anti").select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,9 +43,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    found = decontamination.decontaminate(docs, read(spark, folder, "benchmark"))
+    rows = number_rows(docs)
+    found = decontamination.decontaminate(rows.select(F.col(ROW).alias("doc_id"), "text"), read(spark, folder, "benchmark"))
     leaks = found.where("contaminated").select(F.col("doc_id").alias("leak"))
-    return docs.join(leaks, F.col("doc_id") == F.col("leak"), "left_anti")
+    return rows.join(leaks, F.col(ROW) == F.col("leak"), "left_anti").select(docs.columns)
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
