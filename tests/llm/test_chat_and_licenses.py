@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import json
+from pathlib import Path
 
 from hypothesis import given, settings, strategies as st
 
@@ -53,3 +55,15 @@ def test_licenses(spark):
     assert out[4].text_sha256 is None and out[6].text_sha256 is None
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string"), known).count() == 0
     assert licenses.known_licenses(spark).count() > 20
+
+
+def test_whole_licenses_are_known(spark):
+    texts = json.loads(Path(licenses.__file__).with_name("licenses.json").read_text(encoding="utf-8"))
+    whole = {name: max(forms, key=len) for name, forms in texts.items() if name.startswith(("Apache", "GPL", "LGPL", "MPL", "CC0", "GFDL"))}
+    assert len(whole) == 12 and min(map(len, whole.values())) > 6000
+    rows = [(name, text) for name, text in whole.items()]
+    rows += [(name, "\n\n".join(" ".join(p.split()) for p in text.split("\n\n"))) for name, text in whole.items() if name in ("Apache-2.0", "MPL-2.0")]
+    rows.append(("GPL-3.0", whole["GPL-3.0"].split("How to Apply These Terms")[0]))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    out = {r.doc_id: r.license for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()}
+    assert [out[i] for i in range(len(rows))] == [name for name, _ in rows]

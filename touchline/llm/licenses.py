@@ -13,6 +13,7 @@ match nothing.
 from __future__ import annotations
 
 import json
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -29,11 +30,26 @@ SPELLINGS = {
 COPYRIGHT_LINE = r"(?m)^[^\w\n]*(copyright\b|all rights reserved|\(c\)|©).*$"
 
 
+def layouts(text: str) -> set[str]:
+    """The text as it is and with one line per paragraph, each also without what follows its terms.
+
+    Copyright lines are told by how they begin, so other line breaks can change what is left of a text.
+    """
+    terms = re.split(r"(?<=END OF TERMS AND CONDITIONS)", text)[0]
+    out = {text, terms}
+    for form in (text, terms):
+        # Lines with a copyright sign stay lines of their own.
+        parts = re.split(r"(?mi)^([ \t]*copyright \(.*\n)", form)
+        out.add("".join(re.sub(r"(?<=\S)[ \t]*\n[ \t]*(?=\S)", " ", part) for part in parts))
+    return out
+
+
 def known_licenses(spark: SparkSession, path: str | None = None) -> DataFrame:
     """Licence texts to look for (license, text), from a JSON object of names and texts."""
     file = Path(path) if path else Path(__file__).with_name("licenses.json")
     texts = json.loads(file.read_text(encoding="utf-8"))
-    return spark.createDataFrame([(name, text) for name, forms in texts.items() for text in forms],
+    return spark.createDataFrame([(name, text) for name, forms in texts.items()
+                                  for form in forms for text in sorted(layouts(form))],
                                  "license string, text string")
 
 
@@ -63,7 +79,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     whole = lines.withColumn("text_sha256", digest(joined(F.col("lines"))))
     parts = whole.select("doc_id", "text_sha256", F.explode_outer(
         F.concat(F.array("lines"), F.split("lines", "\n +\n"), F.split("lines", "\n"))).alias("part"))
-    # The catalogue is a fixed file of a few kilobytes.
+    # The catalogue is a fixed file, and only its digests are sent.
     found = parts.withColumn("part", digest(joined(F.col("part")))).join(F.broadcast(catalog), "part", "left")
     same = F.max(F.when(F.col("part") == F.col("text_sha256"), F.col("license")))
     return found.groupBy("doc_id", "text_sha256").agg(
