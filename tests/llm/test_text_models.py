@@ -135,3 +135,19 @@ def test_language_model_counts_and_held_out_gain(spark):
     held = [i for i, _, learn in rows if not learn and i < 500]
     # Names and verbs alternate, which only the classes can tell.
     assert sum(out[i].score for i in held) > sum(out[i].base_score for i in held) + 5 * len(held)
+
+
+def test_words_outside_the_core_have_classes(spark):
+    rng = np.random.default_rng(3)
+    kinds = [[f"{kind}{i}" for i in range(60)] for kind in "nv"]
+    rows = [(i if i % 4 else None, " ".join(str(rng.choice(kinds[k % 2])) for k in range(40)), i % 4 > 0) for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    results = []
+    for table_words in (1000, 20):
+        model = class_lm.fit_classes(docs.where("learn"), core_words=10, classes=8, table_words=table_words)
+        out = class_lm.score_texts(docs, model).collect()
+        assert len(out) == len(rows)  # rows without an id are documents of their own
+        held = [r for r in out if r.doc_id is None]
+        assert sum(r.score - r.base_score for r in held) > 8 * len(held)
+        results.append(sorted((r.doc_id or 0, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in out))
+    assert results[0] == results[1]

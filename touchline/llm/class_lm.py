@@ -2,18 +2,20 @@
 
 The probability of a word after another is the probability of its class after
 the other's class, times the word's own share of its class (Brown et al.,
-1992).  Exchange clustering finds the classes: each word moves to the class
-that most raises the likelihood of the corpus, until few words move.
+1992).  Every word of the learning texts has a class.  Exchange clustering of
+the ``CORE_WORDS`` most frequent words, with all others as one entry, gives the
+classes to begin with.  Then, in each of up to ``ROUNDS`` rounds, every word's
+neighbours are counted by their classes, and the word takes the class whose
+neighbours are most like its own, as long as the likelihood of the corpus rises.
 
-The ``CORE_WORDS`` most frequent words are clustered one by one.  All others
-share one entry of the clustering; their own shares come from counts of every
-word of the corpus, with absolute discounting to leave room for unseen words.
-Those counts are made bucket by bucket, so no task holds the vocabulary.
+Tasks hold the classes of the ``TABLE_WORDS`` most frequent words.  Neighbours
+of which one is a rarer word find their classes by joins, so no task holds the
+vocabulary.  Absolute discounting inside each class leaves room for unseen words.
 
 Words are lower-cased (A-Z) runs of characters other than white space, and
 every text closes with an end token; a null text has that token alone.  Rows
-that share a doc_id are parts of one document.  Without learning texts all
-words are unseen.
+that share a doc_id are parts of one document, and a row without one is a
+document of its own.  Without learning texts all words are unseen.
 """
 
 from __future__ import annotations
@@ -26,25 +28,28 @@ from pyspark.sql import DataFrame, functions as F
 
 from touchline.llm.buckets import bucket_count, pack, unpack
 from touchline.llm.language import add_up
-from touchline.llm.words import Words, chunks, mix, per_text, words_of
+from touchline.llm.words import chunks, mix, per_text, words_of
 from touchline.session import stage
 
 CORE_WORDS = 1000
+TABLE_WORDS = 200_000
 CLASSES = 64
 SWEEPS = 5
+ROUNDS = 3
 DISCOUNT = 0.75
 SMOOTHING = 10.0
-END, RARE = 0, 1  # the entries before those of the core words
+END = 0  # the end token as a word
+#: A word is its hash without the lowest bits, which have room for a neighbour's side and class.
+SLOTS = 2 * CLASSES
 
 
-def entries_of(w: Words, core: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The entry of every token, each text closed by END, and where each text's tokens begin."""
-    at = np.minimum(np.searchsorted(core, w.hashes), max(len(core) - 1, 0))
-    known = core[at] == w.hashes if len(core) else np.zeros(len(w.hashes), bool)
+def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts, each text closed by END, the word before each, and where each text begins."""
+    w = words_of(column, lower=True)
     first = w.first + np.arange(len(w.first))
-    entries = np.full(first[-1], END)
-    entries[np.arange(len(w.hashes)) + w.text] = np.where(known, at + 2, RARE)
-    return entries, first
+    words = np.full(first[-1], END)
+    words[np.arange(len(w.hashes)) + w.text] = (w.hashes & ~np.uint64(SLOTS - 1)).view(np.int64)
+    return words, np.append(END, words[:-1]), first
 
 
 def cluster(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
@@ -87,155 +92,264 @@ def cluster(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return own
 
 
-@dataclass(frozen=True)
-class ClassModel:
-    """Core words by hash, counts of all entries, and log10 probabilities of entries after classes."""
+def summed(texts: DataFrame, keys_of) -> DataFrame:
+    """key and n: how often ``keys_of`` (words, words before) gives each key, added up within each task."""
+    def count(batches):
+        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in chunks(batches):
+            words, before, _ = tokens_of(batch.column("text"))
+            found, n = np.unique(keys_of(words, before), return_counts=True)
+            keys, counts = add_up(np.append(keys, found), np.append(counts, n))
+        yield pack(_bucket(keys, buckets), {"key": keys, "n": counts})
 
-    core: np.ndarray
-    counts: np.ndarray
-    own: np.ndarray
-    log_next: np.ndarray  # class before x entry
+    buckets = bucket_count(texts.sparkSession)
+    return texts.select("text").mapInArrow(count, "bucket long, key array<long>, n array<long>")
 
-    @property
-    def tokens(self) -> int:
-        return int(self.counts.sum())
 
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix((keys & -SLOTS).view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
-def fit_classes(docs: DataFrame, core_words: int = CORE_WORDS, classes: int = CLASSES) -> ClassModel:
-    """Learn from all rows of ``docs`` (text)."""
-    texts = docs.select("text")
-
-    def frequent(batches):
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in chunks(batches):
-            hashes = words_of(batch.column("text"), lower=True).hashes
-            keys, counts = add_up(np.append(keys, hashes), np.append(counts, np.ones(len(hashes), np.int64)))
-        top = np.argsort(-counts, kind="stable")[:4 * core_words]
-        yield pa.RecordBatch.from_pydict({"word": keys[top].view(np.int64), "n": counts[top]})
-
-    core = (texts.mapInArrow(frequent, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "word").limit(core_words).toArrow().column("word").to_numpy())
-    core = np.sort(core.astype(np.int64).view(np.uint64))
-    size = len(core) + 2
-
-    def neighbours(batches):
-        codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in chunks(batches):
-            entries, _ = entries_of(words_of(batch.column("text"), lower=True), core)
-            found, n = np.unique(np.append(END, entries[:-1]) * size + entries, return_counts=True)
-            codes, counts = add_up(np.append(codes, found), np.append(counts, n))
-        yield pa.RecordBatch.from_pydict({"pair": codes, "n": counts})
-
-    # At most (core_words + 2) squared rows come back, whatever the corpus holds.
-    table = (texts.mapInArrow(neighbours, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))).toArrow()
-    pairs = np.zeros(size * size)
-    pairs[table.column("pair").to_numpy()] = table.column("n").to_numpy()
-    pairs = pairs.reshape(size, size)
-    own = cluster(pairs, classes)
-    member = np.eye(own.max() + 1)[own]
-    joint, counts = member.T @ pairs @ member, pairs.sum(0)
-    share = (counts + 0.5) / (member.T @ (counts + 0.5))[own]
-    overall = member.T @ (counts + 0.5) / (counts + 0.5).sum()
-    following = (joint + SMOOTHING * overall) / (joint.sum(1, keepdims=True) + SMOOTHING)
-    return ClassModel(core, counts.astype(np.int64), own, np.log10(following[:, own] * share))
 
+@dataclass(frozen=True)
+class Table:
+    """Words in order, with their counts and classes."""
 
-def _core_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """What the entries alone tell of every row: tokens, and sums over the tokens whose counts the model has."""
-    def score(batches):
-        log_count = np.log10(model.counts + 0.5)
-        log_count[RARE] = 0
-        seen = model.counts > 0
-        seen[RARE] = False
-        for batch in chunks(batches):
-            entries, first = entries_of(words_of(batch.column("text"), lower=True), model.core)
-            before = model.own[np.append(END, entries[:-1])]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "n_tokens": np.diff(first),
-                "n_known": per_text(seen[entries], first), "n_rare": per_text(entries == RARE, first),
-                "log_counts": per_text(log_count[entries], first),
-                "score": per_text(model.log_next[before, entries], first), "n_new": np.zeros(len(first) - 1, np.int64)})
+    words: np.ndarray
+    counts: np.ndarray
+    own: np.ndarray
 
-    return docs.select("doc_id", "text").mapInArrow(score, SUMS)
+    @classmethod
+    def collect(cls, rows: DataFrame) -> Table:
+        found = rows.select("word", "n", "class").toArrow()
+        words, counts, own = (found.column(i).to_numpy().astype(np.int64) for i in range(3))
+        order = np.argsort(words)
+        return cls(words[order], counts[order], own[order])
 
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Classes and counts of ``words``; -1 and 0 for those that are not here."""
+        if not len(self.words):
+            return np.full(len(words), -1), np.zeros(len(words), np.int64)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        here = self.words[at] == words
+        return np.where(here, self.own[at], -1), np.where(here, self.counts[at], 0)
 
-SUMS = "doc_id long, n_tokens long, n_known long, n_rare long, log_counts double, score double, n_new long"
 
+@dataclass(frozen=True)
+class ClassModel:
+    """Classes of all words, how often class follows class, and how many words each class has."""
 
-def _rare_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Sums over the words outside the core, from their counts in all rows marked ``learn``."""
-    buckets = bucket_count(docs.sparkSession)
-    # Every bucket of words answers every home of documents, so homes are no more than the tasks that read them.
-    homes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    table: Table
+    others: DataFrame | None  # word, n and class of the words outside the table
+    joint: np.ndarray
+    sizes: np.ndarray
 
-    def send(batches):
-        for batch in chunks(batches):
-            w = words_of(batch.column("text"), lower=True)
-            entries, _ = entries_of(w, model.core)
-            rare = np.flatnonzero(entries[np.arange(len(w.hashes)) + w.text] == RARE)
-            order = rare[np.lexsort((w.hashes[rare], w.text[rare]))]
-            word, text = w.hashes[order], w.text[order]
-            new = np.append(True, (word[1:] != word[:-1]) | (text[1:] != text[:-1]))[:len(word)]
-            start = np.flatnonzero(new)
-            uses = np.diff(np.append(start, len(word))).astype(np.int32)
-            word, text = word[start], text[start]
-            learn = batch.column("learn").to_numpy(zero_copy_only=False).astype(np.int32)
-            ids = batch.column("doc_id").fill_null(NO_ID).to_numpy()
-            yield pack((word % np.uint64(buckets)).astype(np.int64), {
-                "word": word.view(np.int64), "doc_id": ids[text], "uses": uses, "learned": uses * learn[text]})
-
-    def look_up(rows: pa.Table) -> pa.Table:
-        word, ids, uses, learned = unpack(rows, "word", "doc_id", "uses", "learned")
-        distinct, which = np.unique(word, return_inverse=True)
-        count = np.bincount(which, learned, len(distinct)).astype(np.int64)
-        new = np.zeros(len(word), np.int32)
-        new[np.unique(which, return_index=True)[1]] = 1
-        home = (mix(ids.view(np.uint64)) % np.uint64(homes)).astype(np.int64)
-        return pa.Table.from_batches([pack(home, {
-            "doc_id": ids, "uses": uses, "count": count[which], "new": new * (count[which] > 0).astype(np.int32)})])
-
-    def add(rows: pa.Table) -> pa.Table:
-        ids, uses, count, new = unpack(rows, "doc_id", "uses", "count", "new")
-        distinct, which = np.unique(ids, return_inverse=True)
-        sums = {name: np.bincount(which, values, len(distinct)) for name, values in {
-            "n_known": uses * (count > 0), "log_counts": uses * np.log10(count + 0.5),
-            "score": uses * np.where(count > 0, np.log10(np.maximum(count - DISCOUNT, 0.1)), 0.0), "n_new": new}.items()}
-        zero = np.zeros(len(distinct), np.int64)
-        return pa.table({"doc_id": pa.array(distinct, pa.int64(), mask=distinct == NO_ID), "n_tokens": zero,
-                         "n_known": sums["n_known"].astype(np.int64), "n_rare": zero,
-                         "log_counts": sums["log_counts"], "score": sums["score"],
-                         "n_new": sums["n_new"].astype(np.int64)})
-
-    sent = docs.select("doc_id", "text", "learn").mapInArrow(
-        send, "bucket long, word array<long>, doc_id array<long>, uses array<int>, learned array<int>")
-    found = sent.groupBy("bucket").applyInArrow(
-        look_up, "bucket long, doc_id array<long>, uses array<int>, count array<long>, new array<int>")
-    return found.groupBy("bucket").applyInArrow(add, SUMS)
-
-
-NO_ID = -(1 << 63)
+    @property
+    def tokens(self) -> int:
+        return int(self.joint.sum())
+
+
+def with_classes(pairs: DataFrame, table: Table, others: DataFrame) -> DataFrame:
+    """``pairs`` (a, b and others) with classes and counts of both words; class -1 for unseen ones."""
+    def look_up(batches):
+        for batch in batches:
+            columns = dict(zip(batch.schema.names, batch.columns))
+            for end in ("a", "b"):
+                words = batch.column(end).to_numpy()
+                own, n = table.find(words)
+                # Words of the table get odd keys, which match nothing and spread over all tasks.
+                key = np.where(own >= 0, mix(np.arange(len(words)).astype(np.uint64)).view(np.int64) | 1, words)
+                columns |= {f"key_{end}": pa.array(key), f"class_{end}": pa.array(own), f"n_{end}": pa.array(n)}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    names = [f"{name}_{end}" for end in ("a", "b") for name in ("key", "class", "n")]
+    out = pairs.mapInArrow(look_up, pairs.select("*", *(F.lit(0).cast("long").alias(c) for c in names)).schema)
+    for end in ("a", "b"):
+        found = others.select(F.col("word").alias(f"key_{end}"), F.col("class").alias("own"), F.col("n").alias("uses"))
+        out = out.join(found, f"key_{end}", "left").withColumns({
+            f"class_{end}": F.coalesce("own", f"class_{end}"), f"n_{end}": F.coalesce("uses", f"n_{end}")}).drop("own", "uses")
+    return out
+
+
+def fit_classes(docs: DataFrame, core_words: int = CORE_WORDS, classes: int = CLASSES,
+                table_words: int = TABLE_WORDS) -> ClassModel:
+    """Learn from all rows of ``docs`` (text)."""
+    texts, buckets = docs.select("text"), bucket_count(docs.sparkSession)
+
+    def total(rows: pa.Table) -> pa.Table:
+        words, n = add_up(*unpack(rows, "key", "n"))
+        return pa.table({"word": words, "n": n})
+
+    counted = stage(summed(texts, lambda words, before: words).groupBy("bucket").applyInArrow(total, "word long, n long"), "words")
+    top = counted.orderBy(F.desc("n"), "word").limit(table_words).toArrow()
+    words, n = (top.column(i).to_numpy().astype(np.int64) for i in range(2))
+    # The words after the last one of the table, in the order of the table.
+    rarer = F.expr(f"n < {n[-1]} or n = {n[-1]} and word > {words[-1]}") if len(n) == table_words else F.lit(False)
+    some_rarer = not counted.where(rarer).isEmpty()
+
+    core = np.sort(words[words != END][:core_words])
+    size = len(core) + 2  # END, all words outside the core, and the core
+
+    def entries(words):
+        at = np.minimum(np.searchsorted(core, words), max(len(core) - 1, 0))
+        known = core[at] == words if len(core) else np.zeros(len(words), bool)
+        return np.where(words == END, 0, np.where(known, at + 2, 1))
+
+    def matrix(of, size: int) -> np.ndarray:
+        """Counts of neighbours by what ``of`` makes of them, below ``size``; pairs with a negative one are left out."""
+        def count(batches):
+            sums = np.zeros(size * size, np.int64)
+            for batch in chunks(batches):
+                words, before, _ = tokens_of(batch.column("text"))
+                after = of(words)
+                first = np.append(of(np.array([END])), after[:-1])
+                both = (first >= 0) & (after >= 0)
+                sums += np.bincount(first[both] * size + after[both], minlength=size * size)
+            pair = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_pydict({"pair": pair, "n": sums[pair]})
+
+        # At most size squared rows come back, whatever the corpus holds.
+        found = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        out = np.zeros(size * size)
+        out[found.column("pair").to_numpy()] = found.column("n").to_numpy()
+        return out.reshape(size, size)
+
+    pairs = matrix(entries, size)
+    own = cluster(pairs, min(classes, CLASSES))
+    member = np.eye(classes)[own]
+    joint = member.T @ pairs @ member
+    order = np.argsort(words)
+    table = Table(words[order], n[order], own[entries(words[order])])
+    others = open_pairs = None
+    if some_rarer:
+        others = counted.where(rarer).withColumn("class", F.lit(int(own[1])).cast("long"))
+        held = table.words
+
+        def with_rarer(batches):
+            for batch in chunks(batches):
+                words, before, _ = tokens_of(batch.column("text"))
+                rare = ~np.isin(words, held)
+                use = rare | np.append(False, rare[:-1])
+                yield pa.RecordBatch.from_pydict({"a": before[use], "b": words[use]})
+
+        open_pairs = stage(texts.mapInArrow(with_rarer, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("n")), "rare-pairs")
+
+    for _ in range(ROUNDS):
+        chosen = stage(_choose(texts, table, others, open_pairs, joint, buckets), "classes")
+        new_table = Table.collect(chosen.where(~rarer))
+        new_others = chosen.where(rarer) if some_rarer else None
+        new = matrix(lambda words: new_table.find(words)[0], classes)
+        if some_rarer:
+            for a, b, uses in with_classes(open_pairs, new_table, new_others).groupBy("class_a", "class_b").agg(F.sum("n")).collect():
+                new[a, b] += uses
+        if _likelihood(new) <= _likelihood(joint):
+            break
+        table, others, joint = new_table, new_others, new
+    sizes = np.bincount(table.own, minlength=classes)
+    if some_rarer:
+        for own_class, count in others.groupBy("class").count().collect():
+            sizes[own_class] += count
+    return ClassModel(table, others, joint, sizes)
+
+
+def _likelihood(joint: np.ndarray) -> float:
+    """The part of the corpus's log-likelihood that depends on the classes."""
+    return sum(sign * float((x * np.log(np.maximum(x, 1))).sum()) for sign, x in ((1, joint), (-1, joint.sum(0)), (-1, joint.sum(1))))
+
+
+def _choose(texts: DataFrame, table: Table, others: DataFrame | None, open_pairs: DataFrame | None,
+            joint: np.ndarray, buckets: int) -> DataFrame:
+    """word, n and the class whose neighbours are most like the word's own, for every word."""
+    classes = len(joint)
+    expected = np.outer(joint.sum(1), joint.sum(0)) / max(joint.sum(), 1)
+    likeness = np.log((joint + 0.1 * expected + 1e-9) / (1.1 * expected + 1e-9))
+    fit = np.zeros((SLOTS, classes))
+    fit[:classes], fit[CLASSES:CLASSES + classes] = likeness, likeness.T
+
+    def neighbours(words, before):
+        own = table.find(words)[0]
+        own_before = np.append(table.find(np.array([END]))[0], own[:-1])
+        both = (own >= 0) & (own_before >= 0)
+        return np.append(words[both] | own_before[both], before[both] | (CLASSES + own[both]))
+
+    def best(rows: pa.Table) -> pa.Table:
+        keys, n = add_up(*unpack(rows, "key", "n"))
+        words, which = np.unique(keys & -SLOTS, return_inverse=True)
+        slot, own, counts = keys & (SLOTS - 1), np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        for low in range(0, len(words), 4096):
+            high = min(low + 4096, len(words))
+            part = slice(*np.searchsorted(which, (low, high)))
+            by_slot = np.bincount((which[part] - low) * SLOTS + slot[part], n[part], (high - low) * SLOTS).reshape(-1, SLOTS)
+            own[low:high] = (by_slot @ fit).argmax(1)
+            counts[low:high] = by_slot[:, :CLASSES].sum(1)  # every word has one word before it
+        return pa.table({"word": words, "n": counts, "class": own})
+
+    sent = summed(texts, neighbours)
+    if open_pairs is not None:
+        found = with_classes(open_pairs.withColumnRenamed("n", "uses_here"), table, others)
+
+        def send(batches):
+            for batch in batches:
+                a, b, own_a, own_b, n = (batch.column(c).to_numpy() for c in ("a", "b", "class_a", "class_b", "uses_here"))
+                keys, n = add_up(np.append(b | own_a, a | (CLASSES + own_b)), np.append(n, n))
+                yield pack(_bucket(keys, buckets), {"key": keys, "n": n})
+
+        sent = sent.unionByName(found.mapInArrow(send, sent.schema))
+    return sent.groupBy("bucket").applyInArrow(best, "word long, n long, class long")
+
+
+SUMS = "n_tokens long, n_known long, log_counts double, score double"
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Per document of ``docs`` (doc_id, text, learn): token counts, and base-10 log-probabilities.
+    """Per document of ``docs`` (doc_id, text): token counts, and base-10 log-probabilities.
 
-    ``learn`` marks the rows that the model was fitted on.  ``base_score`` is
-    the text's probability under add-half unigram counts, ``score`` under the
-    class model.
+    ``base_score`` is the text's probability under add-half unigram counts,
+    ``score`` under the class model.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", "learn")
-    sums = _core_scores(docs, model).unionByName(_rare_scores(docs, model)).groupBy("doc_id").agg(
-        *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "n_rare", "log_counts", "score", "n_new")))
-    # n_new counts each word of the learning texts once over all documents.
-    sums = stage(sums, "lm-sums")
-    known_rare = sums.agg(F.sum("n_new")).first()[0] or 0
-    seen = model.counts > 0
-    seen[RARE] = False
-    distinct = int(seen.sum()) + known_rare
-    rare_tokens = int(model.counts[RARE])
-    log_unseen = np.log10(DISCOUNT * known_rare) if known_rare else 0.0
-    unseen = F.col("n_tokens") - F.col("n_known")
+    joint, table, some_rarer = model.joint, model.table, model.others is not None
+    in_class = joint.sum(0)
+    overall = (in_class + 0.5) / (in_class + 0.5).sum()
+    # The last row is for what follows an unseen word, the last column for unseen words.
+    joint = np.vstack([joint, np.zeros(len(joint))])
+    following = (joint + SMOOTHING * overall) / (joint.sum(1, keepdims=True) + SMOOTHING)
+    unseen = following @ (DISCOUNT * model.sizes / np.maximum(in_class, 1))
+    log_next = np.log10(np.column_stack([following / np.maximum(in_class, 1), np.where(unseen > 0, unseen, 1)]))
+
+    def log_probability(own_before, own, n):
+        return log_next[own_before, own] + np.where(n > 0, np.log10(np.maximum(n - DISCOUNT, 0.1)), 0)
+
+    def score(batches):
+        for batch in chunks(batches):
+            words, before, first = tokens_of(batch.column("text"))
+            own, n = table.find(words)
+            own_before = np.append(table.find(np.array([END]))[0], own[:-1])
+            # Without rarer words, those outside the table are unseen.
+            done = (own >= 0) & (own_before >= 0) | (not some_rarer)
+            left = np.append(0, np.cumsum(~done))[first].astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_tokens": np.diff(first),
+                "n_known": per_text(done & (n > 0), first), "log_counts": per_text(np.where(done, np.log10(n + 0.5), 0.0), first),
+                "score": per_text(np.where(done, log_probability(own_before, own, n), 0.0), first),
+                "a": pa.ListArray.from_arrays(pa.array(left), pa.array(before[~done])),
+                "b": pa.ListArray.from_arrays(pa.array(left), pa.array(words[~done]))})
+
+    sums = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
+        score, f"row long, doc_id long, {SUMS}, a array<long>, b array<long>")
+    if some_rarer:
+        def score_pairs(batches):
+            for batch in batches:
+                own_before, own, n = (batch.column(c).to_numpy() for c in ("class_a", "class_b", "n_b"))
+                yield pa.RecordBatch.from_pydict({
+                    "row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_tokens": np.zeros(len(n), np.int64),
+                    "n_known": (n > 0).astype(np.int64), "log_counts": np.log10(n + 0.5), "score": log_probability(own_before, own, n)})
+
+        sums = stage(sums, "lm-sums")  # row numbers stay as they are
+        pairs = sums.select("row", "doc_id", F.explode(F.arrays_zip("a", "b")).alias("pair")).select("row", "doc_id", "pair.a", "pair.b")
+        sums = sums.drop("a", "b").unionByName(
+            with_classes(pairs, table, model.others).mapInArrow(score_pairs, f"row long, doc_id long, {SUMS}"))
+    part = F.when(F.col("doc_id").isNull(), F.col("row")).alias("part")
+    sums = sums.groupBy("doc_id", part).agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "log_counts", "score")))
     return sums.select(
         "doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * float(np.log10(model.tokens + 0.5 * (distinct + 1)))).alias("base_score"),
-        (F.col("score") + unseen * float(log_unseen) - F.col("n_rare") * float(np.log10(max(rare_tokens, 1)))).alias("score"))
+        (F.col("log_counts") - F.col("n_tokens") * float(np.log10(model.tokens + 0.5 * (model.sizes.sum() + 1)))).alias("base_score"),
+        "score")
