@@ -151,3 +151,15 @@ def test_words_outside_the_core_have_classes(spark):
         assert sum(r.score - r.base_score for r in held) > 8 * len(held)
         results.append(sorted((r.doc_id or 0, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in out))
     assert results[0] == results[1]
+
+
+def test_classes_do_not_depend_on_the_partitioning(spark):
+    # Each text has ten words of its own that are more frequent there than "often", which is more frequent over all.
+    rows = [(i, " ".join(["often x"] * 4 + [f"own{i}k{k} y" for k in range(10) for _ in range(5)]), True) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    scores = []
+    for tasks in (1, 8):
+        dealt = docs.repartitionByRange(tasks, "doc_id")
+        out = class_lm.score_texts(dealt, class_lm.fit_classes(dealt, core_words=2, classes=4)).collect()
+        scores.append(sorted((r.doc_id, round(r.score, 6)) for r in out))
+    assert scores[0] == scores[1]

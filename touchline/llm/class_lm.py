@@ -32,7 +32,7 @@ from touchline.llm.words import chunks, mix, per_text, words_of
 from touchline.session import stage
 
 CORE_WORDS = 1000
-TABLE_WORDS = 200_000
+TABLE_WORDS = 1_000_000  # some 24 MB
 CLASSES = 64
 SWEEPS = 5
 ROUNDS = 3
@@ -219,7 +219,7 @@ def fit_classes(docs: DataFrame, core_words: int = CORE_WORDS, classes: int = CL
     joint = member.T @ pairs @ member
     order = np.argsort(words)
     table = Table(words[order], n[order], own[entries(words[order])])
-    others = open_pairs = None
+    others = linked = None
     if some_rarer:
         others = counted.where(rarer).withColumn("class", F.lit(int(own[1])).cast("long"))
         held = table.words
@@ -233,13 +233,20 @@ def fit_classes(docs: DataFrame, core_words: int = CORE_WORDS, classes: int = CL
 
         open_pairs = stage(texts.mapInArrow(with_rarer, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("n")), "rare-pairs")
 
+        def link(table: Table, others: DataFrame) -> DataFrame:
+            found = with_classes(open_pairs.withColumnRenamed("n", "uses_here"), table, others)
+            return stage(found.select("a", "b", "class_a", "class_b", "uses_here"), "linked-pairs")
+
+        linked = link(table, others)
+
     for _ in range(ROUNDS):
-        chosen = stage(_choose(texts, table, others, open_pairs, joint, buckets), "classes")
+        chosen = stage(_choose(texts, table, linked, joint, buckets), "classes")
         new_table = Table.collect(chosen.where(~rarer))
         new_others = chosen.where(rarer) if some_rarer else None
         new = matrix(lambda words: new_table.find(words)[0], classes)
         if some_rarer:
-            for a, b, uses in with_classes(open_pairs, new_table, new_others).groupBy("class_a", "class_b").agg(F.sum("n")).collect():
+            linked = link(new_table, new_others)
+            for a, b, uses in linked.groupBy("class_a", "class_b").agg(F.sum("uses_here")).collect():
                 new[a, b] += uses
         if _likelihood(new) <= _likelihood(joint):
             break
@@ -256,9 +263,11 @@ def _likelihood(joint: np.ndarray) -> float:
     return sum(sign * float((x * np.log(np.maximum(x, 1))).sum()) for sign, x in ((1, joint), (-1, joint.sum(0)), (-1, joint.sum(1))))
 
 
-def _choose(texts: DataFrame, table: Table, others: DataFrame | None, open_pairs: DataFrame | None,
-            joint: np.ndarray, buckets: int) -> DataFrame:
-    """word, n and the class whose neighbours are most like the word's own, for every word."""
+def _choose(texts: DataFrame, table: Table, linked: DataFrame | None, joint: np.ndarray, buckets: int) -> DataFrame:
+    """word, n and the class whose neighbours are most like the word's own, for every word.
+
+    ``linked`` has the neighbours outside the table with their classes.
+    """
     classes = len(joint)
     expected = np.outer(joint.sum(1), joint.sum(0)) / max(joint.sum(), 1)
     likeness = np.log((joint + 0.1 * expected + 1e-9) / (1.1 * expected + 1e-9))
@@ -284,16 +293,14 @@ def _choose(texts: DataFrame, table: Table, others: DataFrame | None, open_pairs
         return pa.table({"word": words, "n": counts, "class": own})
 
     sent = summed(texts, neighbours)
-    if open_pairs is not None:
-        found = with_classes(open_pairs.withColumnRenamed("n", "uses_here"), table, others)
-
+    if linked is not None:
         def send(batches):
             for batch in batches:
                 a, b, own_a, own_b, n = (batch.column(c).to_numpy() for c in ("a", "b", "class_a", "class_b", "uses_here"))
                 keys, n = add_up(np.append(b | own_a, a | (CLASSES + own_b)), np.append(n, n))
                 yield pack(_bucket(keys, buckets), {"key": keys, "n": n})
 
-        sent = sent.unionByName(found.mapInArrow(send, sent.schema))
+        sent = sent.unionByName(linked.mapInArrow(send, sent.schema))
     return sent.groupBy("bucket").applyInArrow(best, "word long, n long, class long")
 
 
