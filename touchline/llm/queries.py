@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from touchline.llm import (
-    chat, class_lm, decontamination, language, licenses, pieces, quality, repeats, similar_sets,
+    chat, class_lm, decontamination, language, licenses, merkle, pieces, quality, repeats, similar_sets,
     token_counts,
 )
 
@@ -87,3 +88,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     kept = repeats.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a hash tree per language, and whether its digest still leads to the root.
+
+    To show that the manifest notices changes, the capitals of every third
+    text are made small before its digest is folded up again.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    rest = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle.row_digest(*rest, F.col("text"))
+    rows = docs.select("doc_id", "lang", leaf.alias("digest"),
+                       F.when(fold(3) == 0, merkle.row_digest(*rest, small)).otherwise(leaf).alias("now"))
+    proven = merkle.prove(rows, "lang", "doc_id").withColumn("folded_root", merkle.fold(F.col("now"), F.col("path")))
+    return proven.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+                         merkle.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
