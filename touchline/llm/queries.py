@@ -8,11 +8,12 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from touchline.llm import (
-    chat, class_lm, decontamination, language, licenses, merkle, pieces, quality, repeats, similar_sets,
-    token_counts,
+    chat, class_lm, decontamination, language, licenses, merkle, packing, pieces, quality, repeats,
+    similar_sets, token_counts,
 )
 
 VOCABULARY = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -106,3 +107,10 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return proven.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root",
                          merkle.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """The place of every document's tokens in training sequences of 4,096 tokens, with a checksum of its ids."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
+    cut = packing.cut_pieces(read(spark, folder, "documents"), vocabulary)
+    return packing.pack_best_fit(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
