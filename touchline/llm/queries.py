@@ -8,8 +8,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from touchline.llm import (
-    chat, class_lm, decontamination, language, licenses, merkle, packing, pieces, quality, repeats,
-    similar_sets, token_counts,
+    chat, class_lm, decontamination, language, licenses, merkle, packing, phrases, pieces, quality,
+    repeats, similar_sets, token_counts,
 )
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -114,3 +114,8 @@ def packed_sequences(spark: SparkSession, folder: str, vocabulary: str | None =
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
     cut = packing.cut_pieces(read(spark, folder, "documents"), vocabulary)
     return packing.pack_best_fit(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of every language in the documents."""
+    return phrases.mine_phrases(read(spark, folder, "documents"))
