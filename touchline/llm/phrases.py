@@ -12,12 +12,13 @@ early.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from touchline.llm.words import LOWER, byte_table, chunks, mix, text_bytes, words_of
+from touchline.llm.words import byte_table, chunks, mix, words_of
 from touchline.session import stage
 
 #: Words of the longest phrase.
@@ -33,7 +34,7 @@ STOPS = b".,;:!?\n\x0b\x0c\r"
 IS_STOP = byte_table(STOPS)
 IS_OUTSIDE = byte_table(STOPS + b" \t")
 #: Text sorted at once by a task, text whose suffixes it sends together, and text whose suffixes meet in one bucket.
-SORT_BYTES = 8_000_000
+SORT_BYTES = 4_000_000
 SEND_BYTES = 16_000_000
 BUCKET_BYTES = 32_000_000
 #: In place of a word: the phrase's piece has ended, or the word before is counted alone.
@@ -93,48 +94,59 @@ def equal_parts(keys: list[np.ndarray], weight: np.ndarray, least: int = 1) -> I
         yield order[starts], total
 
 
-def gather(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Arrow batches joined until they hold about ``size`` bytes of text."""
-    held, total = [], 0
-    for batch in chunks(batches):
-        held.append(batch)
-        total += int(text_bytes(batch.column("text"))[1][-1])
-        if total >= size:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            held, total = [], 0
-    if held:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+@dataclass
+class Suffixes:
+    """The words of some texts (lang, text), each the start of a suffix; ``follows`` tells whether the next is its neighbour."""
 
+    lang: np.ndarray
+    hashes: np.ndarray
+    follows: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    data: bytes
 
-def count_suffixes(batch: pa.RecordBatch, languages: dict[str, int]) -> tuple[list[np.ndarray], list[bytes]]:
-    """Distinct suffixes of texts (lang, text): language, words and count; the texts of words counted alone.
 
-    Each language also has a suffix ``ALONE`` that counts all its words, and
-    each word one that is followed by ``ALONE``.  ``languages`` numbers the
-    languages met so far.
-    """
+def read_suffixes(batch: pa.RecordBatch, languages: dict[str, int]) -> Suffixes:
+    """The suffixes of one batch; ``languages`` numbers the languages met so far."""
     words = words_of(batch.column("text"), lower=True, outside=IS_OUTSIDE)
     coded = batch.column("lang").dictionary_encode()
-    codes = np.array([languages.setdefault(lang, len(languages)) for lang in coded.dictionary.to_pylist()], np.uint64)
+    codes = np.array([languages.setdefault(lang, len(languages)) for lang in coded.dictionary.to_pylist()], np.uint32)
     text = words.text
-    lang = codes[coded.indices.to_numpy()[text]] if len(text) else np.zeros(0, np.uint64)
     piece = np.cumsum(np.append(False, IS_STOP[words.data]), dtype=np.int32)[words.start]
-    follows = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
-    keys = [lang, words.hashes]
+    follows = np.zeros(len(text), bool)
+    follows[:-1] = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
+    return Suffixes(codes[coded.indices.to_numpy()[text]], words.hashes, follows, words.start, words.end, words.data.tobytes())
+
+
+def count_suffixes(held: list[Suffixes]) -> tuple[list[np.ndarray], list[bytes]]:
+    """Distinct suffixes: language, words and count; and the texts of the words counted alone.
+
+    Each language also has a suffix ``ALONE`` that counts all its words, and
+    each word one that is followed by ``ALONE``.
+    """
+    lang, hashes, follows = (np.concatenate([getattr(part, name) for part in held]) for name in ("lang", "hashes", "follows"))
+    keys = [lang, hashes]
     for _ in range(1, LONGEST):
         following = np.full(len(lang), END)
-        following[:-1] = np.where(follows, keys[-1][1:], END)
+        following[:-1] = np.where(follows[:-1], keys[-1][1:], END)
         keys.append(following)
-    parts = list(equal_parts(keys, np.ones(len(lang), np.int64)))
+    parts = list(equal_parts(keys, np.ones(len(lang), np.uint32)))
     (group, in_group), (alone, times), (longest, runs) = parts[0], parts[1], parts[-1]
-    runs, longest = runs[keys[2][longest] != END], longest[keys[2][longest] != END]
-    ends = [END] * (LONGEST - 1)
-    blocks = [[lang[group], *(np.full(len(group), mark) for mark in [ALONE] + ends), in_group],
-              [lang[alone], words.hashes[alone], *(np.full(len(alone), mark) for mark in ([ALONE] + ends)[:-1]), times],
+    whole = keys[2][longest] != END
+    longest, runs = longest[whole], runs[whole]
+    marks = [ALONE] + [END] * (LONGEST - 1)
+    blocks = [[lang[group], *(np.full(len(group), mark) for mark in marks), in_group],
+              [lang[alone], hashes[alone], *(np.full(len(alone), mark) for mark in marks[:-1]), times],
               [*(key[longest] for key in keys), runs]]
-    data = words.data.tobytes()
-    return [np.concatenate(column) for column in zip(*blocks)], [
-        data[a:b] for a, b in zip(words.start[alone].tolist(), words.end[alone].tolist())]
+    first = np.cumsum([0] + [len(part.hashes) for part in held])
+    part = np.searchsorted(first, alone, "right") - 1
+    within = alone - first[part]
+    texts = [b""] * len(alone)
+    for k, source in enumerate(held):
+        own = np.flatnonzero(part == k)
+        for at, a, b in zip(own.tolist(), source.start[within[own]].tolist(), source.end[within[own]].tolist()):
+            texts[at] = source.data[a:b]
+    return [np.concatenate(column) for column in zip(*blocks)], texts
 
 
 def send_suffixes(buckets: int):
@@ -147,7 +159,7 @@ def send_suffixes(buckets: int):
         texts = np.array([text for _, texts in found for text in texts] + [b""], object)
         is_alone = keys[1] == ALONE
         which = np.where(is_alone, np.cumsum(is_alone) - 1, len(texts) - 1)
-        place = lang * np.uint64(buckets) + mix(keys[0] + mix(keys[1])) % np.uint64(buckets)
+        place = lang.astype(np.uint64) * np.uint64(buckets) + mix(keys[0] + mix(keys[1])) % np.uint64(buckets)
         order = np.argsort(place, kind="stable")
         starts = np.flatnonzero(np.diff(place[order], prepend=np.uint64(2**64 - 1)))
         names = list(languages)
@@ -165,13 +177,19 @@ def send_suffixes(buckets: int):
             ("lang", pa.string()), ("bucket", pa.int32()), *((name, pa.binary()) for name in list(out)[2:])]))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, found, size = {}, [], 0
-        for batch in gather(batches, SORT_BYTES):
-            found.append(count_suffixes(batch, languages))
-            size += int(text_bytes(batch.column("text"))[1][-1])
-            if size >= SEND_BYTES:
+        languages, held, found = {}, [], []
+        read = sent = 0
+        for batch in chunks(batches):
+            held.append(read_suffixes(batch, languages))
+            read += len(held[-1].data)
+            if read >= SORT_BYTES:
+                found.append(count_suffixes(held))
+                held, sent, read = [], sent + read, 0
+            if sent >= SEND_BYTES:
                 yield rows(languages, found)
-                found, size = [], 0
+                found, sent = [], 0
+        if held:
+            found.append(count_suffixes(held))
         if found:
             yield rows(languages, found)
 
