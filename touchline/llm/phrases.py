@@ -35,10 +35,21 @@ IS_STOP = byte_table(STOPS)
 IS_OUTSIDE = byte_table(STOPS + b" \t")
 #: Text sorted at once by a task, text whose suffixes it sends together, and text whose suffixes meet in one bucket.
 SORT_BYTES = 4_000_000
-SEND_BYTES = 16_000_000
-BUCKET_BYTES = 32_000_000
-#: In place of a word: the phrase's piece has ended, or the word before is counted alone.
-END, ALONE = np.uint64(0), np.uint64(1)
+SEND_BYTES = 12_000_000
+BUCKET_BYTES = 20_000_000
+#: In place of a word: the phrase's piece has ended, or the word before is counted alone.  Words have greater numbers.
+END, ALONE = 0, 1
+
+
+def number_words(parts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct hashes of all ``parts``, and each part as numbers of them; two more than their places."""
+    words, numbers = np.unique(np.concatenate(parts), return_inverse=True)
+    return words, np.split(numbers.astype(np.uint32) + np.uint32(2), np.cumsum([len(part) for part in parts])[:-1])
+
+
+def renumber(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """``keys`` with the marks as they are and every other number replaced by that in ``numbers``."""
+    return np.concatenate([np.arange(2, dtype=np.uint32), numbers])[keys]
 
 
 def equal_parts(keys: list[np.ndarray], weight: np.ndarray, least: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -95,8 +106,8 @@ def equal_parts(keys: list[np.ndarray], weight: np.ndarray, least: int = 1) -> I
 
 
 @dataclass
-class Suffixes:
-    """The words of some texts (lang, text), each the start of a suffix; ``follows`` tells whether the next is its neighbour."""
+class Read:
+    """The words of some texts (lang, text), each the start of a suffix; ``follows``: the next word is in the same piece."""
 
     lang: np.ndarray
     hashes: np.ndarray
@@ -106,7 +117,18 @@ class Suffixes:
     data: bytes
 
 
-def read_suffixes(batch: pa.RecordBatch, languages: dict[str, int]) -> Suffixes:
+@dataclass
+class Counted:
+    """Distinct suffixes: their language, words by number (a row for each depth) and count; the words' hashes and texts."""
+
+    lang: np.ndarray
+    keys: np.ndarray
+    count: np.ndarray
+    words: np.ndarray
+    texts: np.ndarray
+
+
+def read_suffixes(batch: pa.RecordBatch, languages: dict[str, int]) -> Read:
     """The suffixes of one batch; ``languages`` numbers the languages met so far."""
     words = words_of(batch.column("text"), lower=True, outside=IS_OUTSIDE)
     coded = batch.column("lang").dictionary_encode()
@@ -115,38 +137,46 @@ def read_suffixes(batch: pa.RecordBatch, languages: dict[str, int]) -> Suffixes:
     piece = np.cumsum(np.append(False, IS_STOP[words.data]), dtype=np.int32)[words.start]
     follows = np.zeros(len(text), bool)
     follows[:-1] = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
-    return Suffixes(codes[coded.indices.to_numpy()[text]], words.hashes, follows, words.start, words.end, words.data.tobytes())
+    return Read(codes[coded.indices.to_numpy()[text]], words.hashes, follows, words.start, words.end, words.data.tobytes())
 
 
-def count_suffixes(held: list[Suffixes]) -> tuple[list[np.ndarray], list[bytes]]:
-    """Distinct suffixes: language, words and count; and the texts of the words counted alone.
+def count_suffixes(held: list[Read]) -> Counted:
+    """Sort the suffixes of a few batches and count equal ones.
 
     Each language also has a suffix ``ALONE`` that counts all its words, and
     each word one that is followed by ``ALONE``.
     """
-    lang, hashes, follows = (np.concatenate([getattr(part, name) for part in held]) for name in ("lang", "hashes", "follows"))
-    keys = [lang, hashes]
+    lang, follows = np.concatenate([part.lang for part in held]), np.concatenate([part.follows for part in held])
+    words, numbers = number_words([part.hashes for part in held])
+    keys = [lang, np.concatenate(numbers)]
     for _ in range(1, LONGEST):
-        following = np.full(len(lang), END)
+        following = np.full(len(lang), END, np.uint32)
         following[:-1] = np.where(follows[:-1], keys[-1][1:], END)
         keys.append(following)
     parts = list(equal_parts(keys, np.ones(len(lang), np.uint32)))
     (group, in_group), (alone, times), (longest, runs) = parts[0], parts[1], parts[-1]
     whole = keys[2][longest] != END
     longest, runs = longest[whole], runs[whole]
-    marks = [ALONE] + [END] * (LONGEST - 1)
-    blocks = [[lang[group], *(np.full(len(group), mark) for mark in marks), in_group],
-              [lang[alone], hashes[alone], *(np.full(len(alone), mark) for mark in marks[:-1]), times],
-              [*(key[longest] for key in keys), runs]]
-    first = np.cumsum([0] + [len(part.hashes) for part in held])
-    part = np.searchsorted(first, alone, "right") - 1
-    within = alone - first[part]
-    texts = [b""] * len(alone)
-    for k, source in enumerate(held):
-        own = np.flatnonzero(part == k)
-        for at, a, b in zip(own.tolist(), source.start[within[own]].tolist(), source.end[within[own]].tolist()):
-            texts[at] = source.data[a:b]
-    return [np.concatenate(column) for column in zip(*blocks)], texts
+    added = np.full((LONGEST, len(group) + len(alone)), END, np.uint32)
+    added[0, :len(group)], added[0, len(group):] = ALONE, keys[1][alone]
+    added[1, len(group):] = ALONE
+    # One occurrence of each word gives its text.
+    at = np.empty(len(words), np.int64)
+    at[keys[1] - np.uint32(2)] = np.arange(len(lang))
+    texts, first = np.empty(len(words), object), 0
+    for part in held:
+        own = np.flatnonzero((at >= first) & (at < first + len(part.start)))
+        places = at[own] - first
+        texts[own] = [part.data[a:b] for a, b in zip(part.start[places].tolist(), part.end[places].tolist())]
+        first += len(part.start)
+    return Counted(np.concatenate([lang[group], lang[alone], lang[longest]]),
+                   np.concatenate([added, np.stack([key[longest] for key in keys[1:]])], 1),
+                   np.concatenate([in_group, times, runs]).astype(np.uint32), words, texts)
+
+
+def code_type(words: np.ndarray) -> type:
+    """The smallest type for the numbers of a row's words."""
+    return np.uint16 if len(words) + 2 <= 65_536 else np.uint32
 
 
 def send_suffixes(buckets: int):
@@ -154,25 +184,33 @@ def send_suffixes(buckets: int):
 
     A row numbers its own words, so that a suffix takes few bytes.
     """
-    def rows(languages: dict[str, int], found: list[tuple[list[np.ndarray], list[bytes]]]) -> pa.RecordBatch:
-        lang, *keys, count = (np.concatenate(column) for column in zip(*(columns for columns, _ in found)))
-        texts = np.array([text for _, texts in found for text in texts] + [b""], object)
-        is_alone = keys[1] == ALONE
-        which = np.where(is_alone, np.cumsum(is_alone) - 1, len(texts) - 1)
-        place = lang.astype(np.uint64) * np.uint64(buckets) + mix(keys[0] + mix(keys[1])) % np.uint64(buckets)
+    def rows(names: list[str], found: list[Counted]) -> pa.RecordBatch:
+        words, numbers = number_words([part.words for part in found])
+        texts = np.full(len(words) + 2, b"", object)
+        for part, own in zip(found, numbers):
+            texts[own] = part.texts
+        keys = np.concatenate([renumber(part.keys, own) for part, own in zip(found, numbers)], 1)
+        lang, count = (np.concatenate([getattr(part, name) for part in found]) for name in ("lang", "count"))
+        found.clear()
+        leading = np.append(np.arange(2, dtype=np.uint64), words)
+        place = lang * np.uint64(buckets) + mix(leading[keys[0]] + mix(leading)[keys[1]]) % np.uint64(buckets)
+        place = place.astype(np.uint16 if len(names) * buckets <= 65_536 else np.uint64)  # Few places sort faster.
         order = np.argsort(place, kind="stable")
-        starts = np.flatnonzero(np.diff(place[order], prepend=np.uint64(2**64 - 1)))
-        names = list(languages)
+        starts = np.flatnonzero(np.diff(place[order])) + 1
         out = {"lang": [], "bucket": [], "words": [], "codes": [], "counts": [], "texts": []}
-        for own in np.split(order, starts[1:]) if len(order) else []:
-            at = int(place[own[0]])
-            words, codes = np.unique(np.concatenate([key[own] for key in keys]), return_inverse=True)
+        is_used, number = np.zeros(len(leading), bool), np.arange(len(leading), dtype=np.uint32)
+        for own in np.split(order, starts) if len(order) else []:
+            at, mine = int(place[own[0]]), keys[:, own]
+            is_used[mine] = True
+            used = np.flatnonzero(is_used[2:]) + 2
+            is_used[mine] = False
+            number[used] = np.arange(2, len(used) + 2)
             out["lang"].append(names[at // buckets])
             out["bucket"].append(at % buckets)
-            out["words"].append(words.tobytes())
-            out["codes"].append(codes.astype(code_type(words)).tobytes())
-            out["counts"].append(count[own].astype(np.uint32).tobytes())
-            out["texts"].append(b" ".join(texts[which[own[is_alone[own]]]]))
+            out["words"].append(leading[used].tobytes())
+            out["codes"].append(number[mine].astype(code_type(used)).tobytes())
+            out["counts"].append(count[own].tobytes())
+            out["texts"].append(b" ".join(texts[mine[0, mine[1] == ALONE]]))
         return pa.RecordBatch.from_pydict(out, pa.schema([
             ("lang", pa.string()), ("bucket", pa.int32()), *((name, pa.binary()) for name in list(out)[2:])]))
 
@@ -186,47 +224,45 @@ def send_suffixes(buckets: int):
                 found.append(count_suffixes(held))
                 held, sent, read = [], sent + read, 0
             if sent >= SEND_BYTES:
-                yield rows(languages, found)
-                found, sent = [], 0
+                yield rows(list(languages), found)
+                sent = 0
         if held:
             found.append(count_suffixes(held))
         if found:
-            yield rows(languages, found)
+            yield rows(list(languages), found)
 
     return send
 
 
-def code_type(words: np.ndarray) -> type:
-    return np.uint16 if len(words) <= 65_536 else np.uint32
-
-
 def count_bucket(least: int):
     """The phrases of one bucket that occur ``least`` times, with the texts of single words."""
     def count(key: tuple, rows: pa.Table) -> pa.Table:
-        keys, counts, texts = [], [], []
-        for row in rows.select(["words", "codes", "counts", "texts"]).to_pylist():
-            words = np.frombuffer(row["words"], np.uint64)
-            keys.append(words[np.frombuffer(row["codes"], code_type(words))].reshape(LONGEST, -1))
-            counts.append(np.frombuffer(row["counts"], np.uint32).astype(np.int64))
-            texts += row["texts"].split(b" ") if row["texts"] else []
-        keys, counts = list(np.concatenate(keys, 1)), np.concatenate(counts)
+        sent = rows.select(["words", "codes", "counts", "texts"]).to_pylist()
+        words, numbers = number_words([np.frombuffer(row["words"], np.uint64) for row in sent])
+        keys = np.concatenate([renumber(np.frombuffer(row["codes"], code_type(own)).reshape(LONGEST, -1), own)
+                               for row, own in zip(sent, numbers)], 1)
+        counts = np.concatenate([np.frombuffer(row["counts"], np.uint32) for row in sent]).astype(np.int64)
+        texts = [text for row in sent if row["texts"] for text in row["texts"].split(b" ")]
+        hashes = np.append(np.arange(2, dtype=np.uint64), words).view(np.int64)
         is_alone = keys[1] == ALONE
         which = np.cumsum(is_alone) - 1
         found = []
-        for depth, (at, total) in enumerate(equal_parts(keys, counts, least), 1):
+
+        def add(at: np.ndarray, total: np.ndarray, size: int, named: bool = False) -> None:
+            flat = hashes[keys[:size, at].T.ravel()]
+            found.append(pa.table({
+                "words": pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), pa.array(flat)), "n": total,
+                "text": pa.array([texts[k].decode() for k in which[at]] if named else [None] * len(at), pa.string())}))
+
+        for depth, (at, total) in enumerate(equal_parts(list(keys), counts, least), 1):
             if depth == 1:  # Other suffixes with this first word may be in other buckets.
-                size, chosen = 0, keys[0][at] == ALONE
-            else:
-                size, chosen = depth, (keys[depth - 1][at] != END) & ~is_alone[at]
-                if depth == 2:
-                    single = at[is_alone[at]]
-                    found.append(pa.table({
-                        "words": pa.FixedSizeListArray.from_arrays(pa.array(keys[0][single].view(np.int64)), 1).cast(pa.list_(pa.int64())),
-                        "n": total[is_alone[at]], "text": pa.array([texts[k].decode() for k in which[single]], pa.string())}))
-            at, total = at[chosen], total[chosen]
-            words = np.stack([key[at] for key in keys[:size]], 1).ravel() if size else np.zeros(0, np.uint64)
-            words = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), pa.array(words.view(np.int64)))
-            found.append(pa.table({"words": words, "n": total, "text": pa.nulls(len(at), pa.string())}))
+                every = keys[0][at] == ALONE
+                add(at[every], total[every], 0)
+                continue
+            if depth == 2:
+                add(at[is_alone[at]], total[is_alone[at]], 1, named=True)
+            run = (keys[depth - 1][at] != END) & ~is_alone[at]
+            add(at[run], total[run], depth)
         found = pa.concat_tables(found)
         return found.add_column(0, "lang", pa.array([key[0].as_py()] * len(found), pa.string()))
 
