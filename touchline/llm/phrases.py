@@ -34,8 +34,8 @@ STOPS = b".,;:!?\n\x0b\x0c\r"
 IS_STOP = byte_table(STOPS)
 IS_OUTSIDE = byte_table(STOPS + b" \t")
 #: Text sorted at once by a task, text whose suffixes it sends together, and text whose suffixes meet in one bucket.
-SORT_BYTES = 4_000_000
-SEND_BYTES = 12_000_000
+SORT_BYTES = 3_000_000
+SEND_BYTES = 6_000_000
 BUCKET_BYTES = 20_000_000
 #: In place of a word: the phrase's piece has ended, or the word before is counted alone.  Words have greater numbers.
 END, ALONE = 0, 1
@@ -226,6 +226,7 @@ def send_suffixes(buckets: int):
             if sent >= SEND_BYTES:
                 yield rows(list(languages), found)
                 sent = 0
+                pa.default_memory_pool().release_unused()
         if held:
             found.append(count_suffixes(held))
         if found:
