@@ -75,6 +75,14 @@ class Bronze:
 
         return cls(load)
 
+    @classmethod
+    def from_histories(cls, histories: dict[str, DataFrame], spark: SparkSession, source_dir: str) -> "Bronze":
+        """Bronze as it stands now from stored histories; a dataset without one is resolved from its landed feed."""
+        from touchline.plans.history import held_now
+
+        feeds = cls.from_feeds(spark, source_dir)
+        return cls(lambda name: held_now(histories[name]) if name in histories else feeds.table(name))
+
     def table(self, dataset: str) -> DataFrame:
         if dataset not in self._tables:
             self._tables[dataset] = self._loader(dataset)
