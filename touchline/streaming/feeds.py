@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.columns import folder_gameweek
-from touchline.plans.ingest import ERROR_COLUMN, LOAD_GAMEWEEK, IngestResult, replace_key, resolve
+from touchline.plans.ingest import LOAD_GAMEWEEK, IngestResult, replace_key, resolve
 from touchline.plans.load import write_and_check
 from touchline.plans.warehouse import Bronze, Warehouse
 from touchline.session import ensure_checkpoint_dir, stage
 from touchline.sources.contracts import DATASETS, FeedContract, contract
 from touchline.sources.feeds import table_path
-from touchline.sources.sinks import bronze_exists, read_bronze, write_partitions
+from touchline.sources.sinks import read_bronze, write_partitions
+from touchline.streaming.landings import resolve_landed
 
 STATE_BUCKETS = 64
 
@@ -69,35 +70,6 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     return query
 
 
-def _apply_batch(spark: SparkSession, rows: DataFrame, dataset: str, root: str,
-                 loaded_at: Column | None) -> IngestResult:
-    """Load one micro-batch on top of the bronze already under ``root``.
-
-    Batches inside the micro-batch apply in landing order (set-based, as in
-    a full ingest); a match id already loaded under another replace key
-    fails its batch.
-    """
-    c = contract(dataset)
-    rows = _not_superseded(spark, rows, c, root)
-    result = resolve(rows, c, loaded_at)
-    if c.unique_match_id and bronze_exists(spark, root, dataset):
-        rk = replace_key(c)
-        touched = result.batches.where(F.col("applied")).select(*rk).distinct()
-        existing = spark.read.parquet(f"{root.rstrip('/')}/bronze/{dataset}")
-        loaded = existing.join(touched, rk, "left_anti").select("match_id").distinct()
-        key = ["competition", "season", "gw_folder", "landed_at"]
-        hit = (result.rows.where(F.col(ERROR_COLUMN).isNull()).join(loaded, "match_id", "left_semi")
-               .select(*key).distinct().withColumn("_hit", F.lit(True)))
-        batches = (result.batches.join(hit, key, "left")
-                   .withColumn("rule", F.coalesce("rule", F.when(F.col("_hit"), F.lit("match_id in another partition"))))
-                   .withColumn("failed", F.col("rule").isNotNull()).drop("_hit"))
-        if not hit.isEmpty():
-            # Re-resolve without the refused batches so earlier ones survive.
-            refused = batches.where(F.col("failed") & F.col("rule").isNotNull()).select(*key)
-            result = resolve(rows.join(refused, key, "left_anti"), c, loaded_at)
-    return result
-
-
 def _landings_path(root: str, dataset: str) -> str:
     return f"{root.rstrip('/')}/landings/{dataset}"
 
@@ -114,9 +86,16 @@ def _not_superseded(spark: SparkSession, rows: DataFrame, c: FeedContract, root:
     return keyed.join(loaded, rk, "left").where(newer).select(*rows.columns)
 
 
-def _load_batch(spark: SparkSession, rows: DataFrame, dataset: str, root: str, loaded_at: Column | None) -> IngestResult:
-    """Apply one micro-batch, write it, and note the landing times now loaded."""
-    result = _apply_batch(spark, rows, dataset, root, loaded_at)
+def _load_batch(spark: SparkSession, rows: DataFrame, dataset: str, root: str, epoch: int,
+                loaded_at: Column | None) -> IngestResult:
+    """Load one micro-batch on top of the bronze under ``root``, as a full ingest of all batches so far would."""
+    c = contract(dataset)
+    if c.unique_match_id:
+        result = resolve_landed(spark, rows, c, root, epoch, loaded_at)
+        write_and_check(spark, result, root)
+        return result
+    # Other feeds' batches stand alone, so only the newest landing of each partition must be known.
+    result = resolve(_not_superseded(spark, rows, c, root), c, loaded_at)
     write_and_check(spark, result, root)
     (result.batches.where(F.col("applied")).select(*replace_key(result.contract), "landed_at")
      .write.mode("append").parquet(_landings_path(root, dataset)))
@@ -135,7 +114,7 @@ def ingest_stream(spark: SparkSession, source_dir: str, dataset: str, root: str,
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        _load_batch(spark, batch, dataset, root, loaded_at)
+        _load_batch(spark, batch, dataset, root, epoch_id, loaded_at)
 
     runner = run_to_end if wait else start_to_end
     return runner(feed_stream(spark, source_dir, dataset), handle, checkpoint)
@@ -202,8 +181,8 @@ def league_table_stream(spark: SparkSession, source_dir: str, root: str, teams:
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        result = _load_batch(spark, batch, "matches", root, loaded_at)
-        seasons = batch.select("season").distinct()
+        result = _load_batch(spark, batch, "matches", root, epoch_id, loaded_at)
+        seasons = result.batches.select("season").distinct()
         matches = read_bronze(spark, root, "matches", result.bronze.schema).join(seasons, "season", "left_semi")
         wh = Warehouse(Bronze.from_tables({"matches": matches, "teams": teams}))
         table = stage(wh.mart_team_season_summary.select(*LEAGUE_TABLE_COLUMNS), "league-table")
