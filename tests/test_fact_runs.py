@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from touchline.plans import analytics, fact_runs
+from touchline.plans.stored_facts import models_path, read_fact, update_fact
 from touchline.plans.warehouse import Bronze, Warehouse, warehouse_from_feeds
+from touchline.sources.sinks import write_partitions
 
 FACT = "fact_match_team_performance"
 
@@ -31,16 +35,49 @@ def test_late_match_waits_for_a_full_refresh(spark, feeds, scratch_dir):
     now = _warehouse(feeds)
     added = {(r.season, r.gameweek): r.rows_added for r in fact_runs.run_fact(now, scratch_dir, FACT).where("rows_added > 0").collect()}
     assert added == {(last.season, last.gameweek): 2 * matches.where(newest).count()}
-    stored = spark.read.parquet(fact_runs.models_path(scratch_dir, FACT))
+    stored = read_fact(spark, scratch_dir, FACT)
     assert stored.where(F.col("match_id") == late.m).isEmpty()
     assert fact_runs.run_fact(now, scratch_dir, FACT).where("rows_added > 0").isEmpty()
 
     fact_runs.run_fact(now, scratch_dir, FACT, full_refresh=True)
-    stored = spark.read.parquet(fact_runs.models_path(scratch_dir, FACT))
+    stored = read_fact(spark, scratch_dir, FACT)
     assert stored.where(F.col("match_id") == late.m).count() == 2
     assert stored.count() == 2 * matches.count()
 
 
+def _files(root):
+    """When each file of the stored fact was written, by its gameweek's folder."""
+    return {(str(f.parent), f.name): f.stat().st_mtime_ns for f in Path(models_path(root, FACT)).rglob("part-*")}
+
+
+def _same(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_only_gameweeks_that_change_are_written(spark, feeds, scratch_dir):
+    fact = _warehouse(feeds).model(FACT).where("season = '2025-2026' and gameweek <= 5").cache()
+    update_fact(fact, scratch_dir, FACT)
+    before = _files(scratch_dir)
+    changed = fact.withColumn("score", F.when(F.col("gameweek") == 2, F.col("score") + 1).otherwise(F.col("score"))).where("gameweek != 4")
+    report = {r.gameweek: tuple(r)[3:] for r in update_fact(changed, scratch_dir, FACT).collect()}
+    counts = {r.gameweek: r["count"] for r in fact.groupBy("gameweek").count().collect()}
+    scored = fact.where("gameweek = 2 and score is not null").count()
+    assert report == {g: (n, 0, n, 0) if g == 4 else (n, n, scored, scored) if g == 2 else (n, n, 0, 0) for g, n in counts.items()}
+    assert _same(read_fact(spark, scratch_dir, FACT), changed)
+    moved = {folder.rpartition("=")[2] for (folder, _), _ in set(before.items()) ^ set(_files(scratch_dir).items())}
+    assert moved == {"2", "4"}
+    assert all(r.rows_removed == r.rows_added == 0 for r in update_fact(changed, scratch_dir, FACT).collect())
+
+
+def test_a_write_that_fails_leaves_the_table_as_it_was(spark, feeds, scratch_dir):
+    fact = _warehouse(feeds).model(FACT).where("season = '2025-2026' and gameweek <= 5").cache()
+    update_fact(fact, scratch_dir, FACT)
+    broken = fact.withColumn("score", F.expr("if(gameweek = 3, raise_error('stopped'), score)"))
+    with pytest.raises(Exception, match="stopped"):
+        write_partitions(broken, models_path(scratch_dir, FACT), ["season", "gameweek"])
+    assert _same(read_fact(spark, scratch_dir, FACT), fact)
+
+
 def test_player_keys_follow_a_snapshot_that_came_later(spark, feeds, scratch_dir):
     name, season = "fact_player_gameweek_snapshot", "2025-2026"
     first = (F.col("season") == season) & (F.col("gameweek") == 1)
@@ -48,7 +85,7 @@ def test_player_keys_follow_a_snapshot_that_came_later(spark, feeds, scratch_dir
     now = _warehouse(feeds)
     report = fact_runs.repair_player_keys(now, scratch_dir, name, season).collect()
     assert sum(r.keys_changed for r in report) > 0 and all(r.orphan_keys == 0 for r in report)
-    stored = spark.read.parquet(fact_runs.models_path(scratch_dir, name))
+    stored = read_fact(spark, scratch_dir, name)
     full = now.model(name).select(*stored.columns)
     assert stored.exceptAll(full).isEmpty() and full.exceptAll(stored).isEmpty()
     assert not any(r.keys_changed for r in fact_runs.repair_player_keys(now, scratch_dir, name, season).collect())

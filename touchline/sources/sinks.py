@@ -138,9 +138,13 @@ def register_bronze(spark: SparkSession, root: str, dataset: str, database: str
     taken from the files and their folder layout, so SQL users can read
     ``bronze.<dataset>`` with partition pruning.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    name = f"{database}.{table or dataset}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{bronze_path(root, dataset)}'")
+    return register_folder(spark, bronze_path(root, dataset), f"{database}.{table or dataset}")
+
+
+def register_folder(spark: SparkSession, path: str, name: str) -> str:
+    """Create the table ``database.name`` over a partitioned Parquet folder, if absent, and find its partitions."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
     spark.catalog.recoverPartitions(name)
     return name
 
@@ -179,25 +183,20 @@ def _sql_literal(value: object) -> str:
     return str(value)
 
 
-def clear_partitions(spark: SparkSession, root: str, dataset: str, keys: DataFrame,
-                     database: str = "bronze_loads") -> int:
-    """Empty the bronze partitions listed in ``keys`` (one row per partition).
+def empty_partitions(spark: SparkSession, path: str, keys: DataFrame, database: str = "bronze_loads") -> int:
+    """Empty the partitions of a Parquet folder that ``keys`` lists, one row per partition.
 
-    A batch whose rows were all rejected still replaces its partition, but
-    dynamic overwrite cannot write an empty partition.  Each listed partition
-    is overwritten with no rows through the catalog table, a static
+    Dynamic overwrite cannot write an empty partition.  Each listed one is
+    overwritten with no rows through a catalog table over the folder, a static
     ``INSERT OVERWRITE … PARTITION``, which is Spark's own way to replace a
-    named partition.  ``keys`` holds the few partitions one load empties, so
-    it is small by construction.  Returns how many partitions were cleared.
+    named partition.  ``keys`` holds the few partitions that one load empties,
+    so it is small by construction.  Returns how many there were.
     """
-    if not bronze_exists(spark, root, dataset):
-        return 0
     parts = keys.distinct().collect()
     if not parts:
         return 0
-    # A table name of its own per folder, so two roots never share one entry.
-    suffix = hashlib.md5(bronze_path(root, dataset).encode("utf-8")).hexdigest()[:12]
-    name = register_bronze(spark, root, dataset, database, f"{dataset}_{suffix}")
+    # A table name of its own per folder, so two folders never share one entry.
+    name = register_folder(spark, path, f"{database}.t_{hashlib.md5(path.encode('utf-8')).hexdigest()[:12]}")
     part_cols = list(keys.columns)
     nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
                         for f in spark.table(name).schema.fields if f.name not in part_cols)
@@ -205,3 +204,8 @@ def clear_partitions(spark: SparkSession, root: str, dataset: str, keys: DataFra
         spec = ", ".join(f"{c} = {_sql_literal(row[c])}" for c in part_cols)
         spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nothing} WHERE false")
     return len(parts)
+
+
+def clear_partitions(spark: SparkSession, root: str, dataset: str, keys: DataFrame) -> int:
+    """Empty the bronze partitions listed in ``keys``: a batch whose rows were all rejected still replaces its own."""
+    return empty_partitions(spark, bronze_path(root, dataset), keys) if bronze_exists(spark, root, dataset) else 0
