@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
+import textwrap
 from pathlib import Path
 
+import pytest
 from hypothesis import given, settings, strategies as st
 
 from touchline.llm import chat, licenses
@@ -67,3 +70,19 @@ def test_whole_licenses_are_known(spark):
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
     out = {r.doc_id: r.license for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()}
     assert [out[i] for i in range(len(rows))] == [name for name, _ in rows]
+
+
+@pytest.mark.parametrize("width", [60, 71, 84, 98])
+def test_line_breaks_do_not_hide_a_license(spark, width):
+    texts = json.loads(Path(licenses.__file__).with_name("licenses.json").read_text(encoding="utf-8"))
+
+    def wrap(paragraph):
+        owner = re.match(r"\s*copyright [(<\[]", paragraph, re.I)
+        return paragraph if owner else textwrap.fill(" ".join(paragraph.split()), width, break_long_words=False, break_on_hyphens=False)
+
+    whole = {name: max(forms, key=len) for name, forms in texts.items() if max(map(len, forms)) > 500}
+    rows = [(name, "\n\n".join(wrap(p) for p in re.split(r"\n[ \t]*\n", text))) for name, text in whole.items()]
+    # Rows with one id and text stay two rows.
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)] + [(0, rows[0][1])], "doc_id long, text string")
+    found = [(r.doc_id, r.license) for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()]
+    assert sorted(found) == sorted([(i, name) for i, (name, _) in enumerate(rows)] + [(0, rows[0][0])])

@@ -163,3 +163,14 @@ def test_classes_do_not_depend_on_the_partitioning(spark):
         out = class_lm.score_texts(dealt, class_lm.fit_classes(dealt, core_words=2, classes=4)).collect()
         scores.append(sorted((r.doc_id, round(r.score, 6)) for r in out))
     assert scores[0] == scores[1]
+
+
+def test_made_up_words_score_below_real_text(spark):
+    rng = np.random.default_rng(8)
+    kinds = [[f"{kind}{i}" for i in range(80)] for kind in "nv"]
+    real = [" ".join(str(rng.choice(kinds[k % 2])) for k in range(30)) for _ in range(120)]
+    made_up = [" ".join(f"zz{rng.integers(10**9)}" for _ in range(30)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(real + made_up)), "doc_id long, text string")
+    model = class_lm.fit_classes(docs.where("doc_id < 100"), core_words=40, classes=8)
+    score = {r.doc_id: r.score / r.n_tokens for r in class_lm.score_texts(docs, model).collect()}
+    assert max(score[i] for i in range(120, 140)) < min(score[i] for i in range(120))

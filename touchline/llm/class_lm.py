@@ -319,7 +319,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     # The last row is for what follows an unseen word, the last column for unseen words.
     joint = np.vstack([joint, np.zeros(len(joint))])
     following = (joint + SMOOTHING * overall) / (joint.sum(1, keepdims=True) + SMOOTHING)
-    unseen = following @ (DISCOUNT * model.sizes / np.maximum(in_class, 1))
+    # What is left for unseen words is shared by as many as there are known ones.
+    unseen = following @ (DISCOUNT * model.sizes / np.maximum(in_class, 1)) / max(model.sizes.sum(), 1)
     log_next = np.log10(np.column_stack([following / np.maximum(in_class, 1), np.where(unseen > 0, unseen, 1)]))
 
     def log_probability(own_before, own, n):

@@ -18,6 +18,8 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from touchline.llm.rows import ROW, number_rows
+
 # Words that licence texts spell in more than one way, and the spelling kept.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sub license": "sublicense",
@@ -27,7 +29,8 @@ SPELLINGS = {
     "favour": "favor", "fulfil": "fulfill", "judgement": "judgment", "per cent": "percent", "whilst": "while",
     "https": "http", "v2": "version 2", "v3": "version 3",
 }
-COPYRIGHT_LINE = r"(?m)^[^\w\n]*(copyright\b|all rights reserved|\(c\)|©).*$"
+# Lines that name an owner: a copyright sign, year or placeholder follows.  Terms and blanks that a line break puts first stay.
+COPYRIGHT_LINE = r"(?m)^(?!.*__)[^\w\n]*((copyright|\(c\)|©)[ \t:]*(\(c\)|©|\d{4}\b|[<\[{]|by\b)|\(c\)[ \t]*\d{4}\b|©|all rights reserved\W*$).*$"
 
 
 def layouts(text: str) -> set[str]:
@@ -57,6 +60,9 @@ def canonical_lines(text: Column) -> Column:
     """Lower case, punctuation as spaces, one spelling, no copyright lines; line breaks stay."""
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
     spelled = F.concat(F.lit(" "), F.regexp_replace(plain, "\n", " \n "), F.lit(" "))
+    # A spelling of two words is told across a line break once its first word stands on the next line.
+    openers = "|".join(sorted({other.split()[0] for other in SPELLINGS if " " in other}))
+    spelled = F.regexp_replace(spelled, rf" ({openers}) +\n +", " \n $1 ")
     for other, kept in SPELLINGS.items():
         spelled = F.replace(spelled, F.lit(f" {other} "), F.lit(f" {kept} "))
     return spelled
@@ -71,16 +77,21 @@ def digest(text: Column) -> Column:
     return F.when(text != "", F.sha2(text, 256))
 
 
+def terms(lines: Column) -> Column:
+    """The part of a canonical text that ends with its terms; what follows tells how to apply them."""
+    return F.regexp_extract(lines, r"(?s)^.*?\bend\s+of\s+terms\s+and\s+conditions\b", 0)
+
+
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Per document: digest of its whole text, the licence that it is as a whole, and all licences found in it."""
+    """Per row: digest of its whole text, the licence that it is as a whole, and all licences found in it."""
     catalog = known.select(digest(joined(canonical_lines(F.col("text")))).alias("part"), "license").distinct()
-    lines = docs.select(F.col("doc_id").cast("long"), canonical_lines(F.col("text")).alias("lines"))
+    lines = number_rows(docs.select("doc_id", "text")).select(ROW, F.col("doc_id").cast("long"), canonical_lines(F.col("text")).alias("lines"))
     # The text's digest is taken before the explosion, which would take it once per part.
-    whole = lines.withColumn("text_sha256", digest(joined(F.col("lines"))))
-    parts = whole.select("doc_id", "text_sha256", F.explode_outer(
-        F.concat(F.array("lines"), F.split("lines", "\n +\n"), F.split("lines", "\n"))).alias("part"))
+    whole = lines.withColumns({"text_sha256": digest(joined(F.col("lines"))), "terms_sha256": digest(joined(terms(F.col("lines"))))})
+    parts = whole.select(ROW, "doc_id", "text_sha256", "terms_sha256", F.explode_outer(
+        F.concat(F.array("lines", terms(F.col("lines"))), F.split("lines", "\n +\n"), F.split("lines", "\n"))).alias("part"))
     # The catalogue is a fixed file, and only its digests are sent.
     found = parts.withColumn("part", digest(joined(F.col("part")))).join(F.broadcast(catalog), "part", "left")
-    same = F.max(F.when(F.col("part") == F.col("text_sha256"), F.col("license")))
-    return found.groupBy("doc_id", "text_sha256").agg(
-        same.alias("license"), F.array_sort(F.collect_set("license")).alias("notices"))
+    same = F.max(F.when(F.col("part").isin(F.col("text_sha256"), F.col("terms_sha256")), F.col("license")))
+    return found.groupBy(ROW, "doc_id", "text_sha256").agg(
+        same.alias("license"), F.array_sort(F.collect_set("license")).alias("notices")).drop(ROW)
