@@ -29,8 +29,9 @@ SPELLINGS = {
     "favour": "favor", "fulfil": "fulfill", "judgement": "judgment", "per cent": "percent", "whilst": "while",
     "https": "http", "v2": "version 2", "v3": "version 3",
 }
-# Lines that name an owner: a copyright sign, year or placeholder follows.  Terms and blanks that a line break puts first stay.
-COPYRIGHT_LINE = r"(?m)^(?!.*__)[^\w\n]*((copyright|\(c\)|©)[ \t:]*(\(c\)|©|\d{4}\b|[<\[{]|by\b)|\(c\)[ \t]*\d{4}\b|©|all rights reserved\W*$).*$"
+# Lines that name an owner: a copyright sign, year or placeholder follows.  Terms and blanks that a line break puts first
+# stay.  The reservation of rights goes wherever it stands.
+COPYRIGHT_LINE = r"(?m)^(?!.*__)[^\w\n]*((copyright|\(c\)|©)[ \t:]*(\(c\)|©|\d{4}\b|[<\[{]|by\b)|\(c\)[ \t]*\d{4}\b|©).*$|\ball\s+rights\s+reserved\b"
 
 
 def layouts(text: str) -> set[str]:
