@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.plans import analytics, fact_runs
+from touchline.plans import analytics, fact_runs, pipelines
 from touchline.plans.stored_facts import models_path, read_fact, update_fact
 from touchline.plans.warehouse import Bronze, Warehouse, warehouse_from_feeds
 from touchline.sources.sinks import write_partitions
@@ -91,6 +91,20 @@ def test_player_keys_follow_a_snapshot_that_came_later(spark, feeds, scratch_dir
     assert not any(r.keys_changed for r in fact_runs.repair_player_keys(now, scratch_dir, name, season).collect())
 
 
+def test_reloading_a_gameweek_leaves_no_orphan_player_keys(spark, feeds, scratch_dir):
+    first = (F.col("season") == "2025-2026") & (F.col("gameweek") == 1)
+    names = ("matches", "teams", "players", "playermatchstats", "playerstats", "fixtures", "player_gameweek_stats")
+    now = {name: feeds.table(name).where("season = '2025-2026' and gameweek <= 4") if name != "teams" else feeds.table(name) for name in names}
+    before = now | {"players": now["players"].where(~first)}
+    pipelines.build_warehouse(spark, Bronze.from_tables(before), scratch_dir)
+    again = spark.createDataFrame([("2025-2026", 1)], "season string, gameweek bigint")
+    pipelines.build_warehouse(spark, Bronze.from_tables(now), scratch_dir, again)
+    players = spark.read.parquet(models_path(scratch_dir, "dim_player"))
+    for name in fact_runs.PLAYER_FACTS:
+        stored = read_fact(spark, scratch_dir, name).where("player_sk is not null")
+        assert not stored.isEmpty() and stored.join(players, "player_sk", "left_anti").isEmpty()
+
+
 def test_recent_form_takes_the_last_matches_by_kickoff(spark):
     # Team 1 wins gameweeks 1 and 2, but the match of gameweek 1 is played last; it rests in gameweek 3.
     rows = [("L", "S", 1, "a", "2025-03-01", 1, 2, 3, 0), ("L", "S", 2, "b", "2025-01-08", 1, 3, 1, 0),
