@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import analytics
+from touchline.plans import analytics, staging
+from touchline.plans.forecasts import forecast_fixture_results as forecast
+from touchline.plans.squads import best_squad_within_budget as best_squad
 from touchline.plans.warehouse import Warehouse, warehouse_from_feeds
 from touchline.session import prepare_session
 from touchline.sources.feeds import read_feed, read_table
@@ -95,3 +97,14 @@ def goalkeeper_shot_stopping(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.goalkeeper_shot_stopping(
         wh.bronze.table("playermatchstats"), read_table(spark, source_dir, "playermatchdetails"),
         wh.int_player_team_history)
+
+
+def forecast_fixture_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    bronze = _wh(spark, source_dir).bronze
+    return forecast(bronze.table("fixtures"), bronze.table("matches"))
+
+
+def best_squad_within_budget(spark: SparkSession, source_dir: str, budget: float = 100.0) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    snapshots = staging.distinct_playerstats(wh.bronze.table("playerstats"))
+    return best_squad(analytics.latest_values(snapshots, wh.int_player_team_history, "competition"), budget)

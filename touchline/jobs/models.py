@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.plans import marts
 from touchline.plans.warehouse import Warehouse, warehouse_from_feeds
 from touchline.session import prepare_session
+from touchline.sources.feeds import read_table
 
 
 def _model(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -114,6 +116,11 @@ def mart_player_season_summary(spark: SparkSession, source_dir: str) -> DataFram
     return _model(spark, source_dir, "mart_player_season_summary")
 
 
+def mart_player_season_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = warehouse(spark, source_dir)
+    return marts.mart_player_season_details(read_table(spark, source_dir, "playermatchdetails"), wh.stg_matches, wh.dim_player)
+
+
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """All models over one shared bronze resolution."""
     prepare_session(spark)

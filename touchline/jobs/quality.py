@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from touchline.plans import checks
+from touchline.plans import checks, lost_matches
 from touchline.plans.ingest import IngestResult, ingest_dataset
 from touchline.plans.warehouse import Warehouse, warehouse_from_feeds
 from touchline.session import prepare_session
@@ -80,3 +80,10 @@ def history_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def model_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir, materialize=True)
     return checks.model_data_tests({name: wh.model(name) for name in wh.MODELS})
+
+
+def trace_lost_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed matches that bronze lacks, with the reason and the player rows that lose their match."""
+    matches = ingest_dataset(spark, source_dir, "matches")
+    players = ingest_dataset(spark, source_dir, "playermatchstats", materialize=False)
+    return lost_matches.trace_lost_matches(matches, players.bronze)

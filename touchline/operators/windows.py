@@ -114,3 +114,18 @@ def rank_standings(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     rank and leave a gap (1, 1, 3)."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return df.withColumn(out, F.rank().over(w))
+
+
+def rank_by_value(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Rank rows of each ``by`` group by ``value``, highest first and nulls last; ties share a rank.
+
+    Rows are counted per distinct value first, so a task sorts a group's
+    distinct values, never its rows.
+    """
+    keys = [*by, value]
+    before = Window.partitionBy(*by).orderBy(F.col(value).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
+        *(F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)),
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(name))
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    return df.join(ranks, same, "inner").drop(*(f"_k{i}" for i in range(len(keys))))

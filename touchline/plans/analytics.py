@@ -14,7 +14,7 @@ from touchline.functions.columns import folder_gameweek
 from touchline.operators.aggregates import result_aggs
 from touchline.operators.joins import point_in_time_join
 from touchline.operators.reshape import unpivot_sides
-from touchline.operators.windows import collapse_runs, rank_standings
+from touchline.operators.windows import collapse_runs, rank_by_value, rank_standings
 from touchline.plans.ingest import latest_batches
 from touchline.plans.intermediate import UNPIVOT_SIDED
 
@@ -239,24 +239,26 @@ def team_recent_form(bronze_matches: DataFrame, last: int = 5) -> DataFrame:
                          total("margin").alias("goal_difference"))
 
 
-def player_value_per_million(stg_playerstats: DataFrame, history: DataFrame) -> DataFrame:
-    """Season points per million of price, ranked within each season and position.
+def latest_values(playerstats: DataFrame, history: DataFrame, *more: str) -> DataFrame:
+    """Points and price of every player's latest snapshot of a season, and the position held then.
 
-    A player's latest snapshot of the season gives points and price, and the
-    history period around it the position.
+    ``more`` names further columns of ``playerstats`` to take from that snapshot.
     """
-    latest = stg_playerstats.groupBy("id", "season").agg(
+    latest = playerstats.groupBy("id", "season").agg(
         F.max("gameweek").cast("bigint").alias("gameweek"),
-        F.max_by(F.struct("total_points", "now_cost"), "gameweek").alias("at"))
+        F.max_by(F.struct("total_points", "now_cost", *more), "gameweek").alias("at"))
     rows = latest.select("id", "season", "gameweek", F.col("at.total_points").cast("bigint").alias("total_points"),
-                         F.col("at.now_cost").cast("double").alias("now_cost"))
-    rows = point_in_time_join(rows, history, {"id": "player_id", "season": "season"}, "gameweek",
+                         F.col("at.now_cost").cast("double").alias("now_cost"), *(f"at.{c}" for c in more))
+    return point_in_time_join(rows, history, {"id": "player_id", "season": "season"}, "gameweek",
                               "gameweek_effective_from", "gameweek_effective_to", {"position": "position"})
+
+
+def player_value_per_million(stg_playerstats: DataFrame, history: DataFrame) -> DataFrame:
+    """Season points per million of price, ranked within each season and position."""
     value = F.col("total_points") / F.when(F.col("now_cost") != 0, F.col("now_cost"))
-    ranks = Window.partitionBy("season", "position").orderBy(F.desc_nulls_last("points_per_million"))
-    return rows.withColumn("points_per_million", value).select(
-        "id", "season", "gameweek", "position", "total_points", "now_cost", "points_per_million",
-        F.rank().over(ranks).alias("rank_in_position"))
+    rows = latest_values(stg_playerstats, history).withColumn("points_per_million", value)
+    return rank_by_value(rows, ["season", "position"], "points_per_million", "rank_in_position").select(
+        "id", "season", "gameweek", "position", "total_points", "now_cost", "points_per_million", "rank_in_position")
 
 
 def fixture_result_reconciliation(bronze_fixtures: DataFrame, bronze_matches: DataFrame,

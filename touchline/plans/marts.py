@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import full_name, safe_ratio
 from touchline.operators.aggregates import result_aggs
-from touchline.operators.joins import lookup_keys
+from touchline.operators.joins import lookup_keys, point_in_time_join
 from touchline.operators.windows import rank_standings
+from touchline.plans.ingest import latest_batches
 
 MART_TEAM_GAMEWEEK_COLUMNS = [
     "team_sk", "gameweek_sk", "team_code", "season", "gameweek", "team_name", "short_name",
@@ -171,3 +172,37 @@ def mart_player_season_summary(fact: DataFrame, dim_player: DataFrame, dim_team:
         "display_name", full_name("first_name", "second_name").alias("full_name"), "position",
         "team_name", "team_short_name", "matches_played", "starts", "substitute_appearances",
         *SEASON_TOTALS.keys(), duel, *rates)
+
+
+# Season totals of the match details feed → the measure each one sums, and the places it is rounded to.
+DETAIL_TOTALS = {
+    "total_offsides": ("offsides", None), "total_final_third_passes": ("final_third_passes", None),
+    "total_accurate_long_balls": ("accurate_long_balls", None),
+    "total_headed_clearances": ("headed_clearances", None), "total_dribbled_past": ("dribbled_past", None),
+    "total_saves_inside_box": ("saves_inside_box", None), "total_xgot_faced": ("xgot_faced", 2),
+    "total_goals_prevented": ("goals_prevented", 2), "total_sweeper_actions": ("sweeper_actions", None),
+    "total_high_claims": ("high_claim", None), "total_sprints": ("number_of_sprints", None),
+    "total_sprinting_distance": ("sprinting_distance", 3),
+}
+
+
+def mart_player_season_details(details: DataFrame, matches: DataFrame, dim_player: DataFrame) -> DataFrame:
+    """Player version × season: totals of the match details feed.
+
+    ``details`` are landed rows, of which each gameweek folder's latest
+    landing counts.  A row belongs to the season and gameweek of its match,
+    and rows of unknown matches are left out.  Rows without a player version
+    add up to one row per season.
+    """
+    measures = [c for c, _ in DETAIL_TOTALS.values()]
+    landed = latest_batches(details).dropDuplicates().select("player_id", "match_id", *measures)
+    rows = landed.join(matches.select("match_id", "season", "gameweek"), "match_id")
+    rows = point_in_time_join(rows, dim_player, {"player_id": "player_id", "season": "season"}, "gameweek",
+                              "gameweek_effective_from", "gameweek_effective_to", {"player_sk": "player_sk"})
+    totals = rows.groupBy("player_sk", "season").agg(*(
+        (F.sum(c) if places is None else F.round(F.sum(c), places)).alias(total)
+        for total, (c, places) in DETAIL_TOTALS.items()))
+    versions = dim_player.select("player_sk", "player_id", "gameweek_effective_from", "display_name", "position")
+    return totals.join(versions, "player_sk", "left").select(
+        "player_id", "season", F.col("gameweek_effective_from").cast("int").alias("gameweek_effective_from"),
+        "display_name", "position", *DETAIL_TOTALS)

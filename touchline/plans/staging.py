@@ -81,11 +81,15 @@ PLAYERSTATS_STAGED = [
 ]
 
 
+def distinct_playerstats(bronze: DataFrame) -> DataFrame:
+    """One bronze row per (id, season, gameweek), with its competition."""
+    keep = list(PLAYERSTATS_COLUMNS) + ["competition", "season", "ingested_at"]
+    return newest_then_smallest(bronze.select(*keep), ["id", "season", "gameweek"])
+
+
 def stg_playerstats(bronze: DataFrame) -> DataFrame:
     """One row per (id, season, gameweek) with the decoded availability status."""
-    keep = list(PLAYERSTATS_COLUMNS) + ["competition", "season", "ingested_at"]
-    deduped = newest_then_smallest(bronze.select(*keep), ["id", "season", "gameweek"])
-    return deduped.select(*PLAYERSTATS_STAGED, decode_status("status").alias("status_detailed"),
+    return distinct_playerstats(bronze).select(*PLAYERSTATS_STAGED, decode_status("status").alias("status_detailed"),
                           "season", "ingested_at")
 
 
