@@ -8,9 +8,10 @@ classes to begin with.  Then, in each of up to ``ROUNDS`` rounds, every word's
 neighbours are counted by their classes, and the word takes the class whose
 neighbours are most like its own, as long as the likelihood of the corpus rises.
 
-Tasks hold the classes of the ``TABLE_WORDS`` most frequent words.  Neighbours
-of which one is a rarer word find their classes by joins, so no task holds the
-vocabulary.  Absolute discounting inside each class leaves room for unseen words.
+Tasks hold the classes of up to ``TABLE_WORDS`` of the most frequent words, and
+texts are stored as places in that table, so every round reads numbers.
+Neighbours of which one is a rarer word find their classes by joins, so no task
+holds the vocabulary.  Absolute discounting inside each class leaves room for unseen words.
 
 Words are lower-cased (A-Z) runs of characters other than white space, and
 every text closes with an end token; a null text has that token alone.  Rows
@@ -20,10 +21,11 @@ document of its own.  Without learning texts all words are unseen.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from touchline.llm.buckets import bucket_count, pack, unpack
@@ -32,7 +34,9 @@ from touchline.llm.words import chunks, mix, per_text, words_of
 from touchline.session import stage
 
 CORE_WORDS = 1000
-TABLE_WORDS = 1_000_000  # some 24 MB
+TABLE_WORDS = 8_000_000  # up to 140 MB
+BLOCK = 2_000_000  # words whose neighbours are counted at once
+GROUP = 8192  # words whose classes are chosen at once
 CLASSES = 64
 SWEEPS = 5
 ROUNDS = 3
@@ -92,46 +96,51 @@ def cluster(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return own
 
 
-def summed(texts: DataFrame, keys_of) -> DataFrame:
-    """key and n: how often ``keys_of`` (words, words before) gives each key, added up within each task."""
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix((keys & -SLOTS).view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """word and n: how often each word is in ``texts``, added up within each task first."""
+    buckets = bucket_count(texts.sparkSession)
+
     def count(batches):
         keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in chunks(batches):
-            words, before, _ = tokens_of(batch.column("text"))
-            found, n = np.unique(keys_of(words, before), return_counts=True)
+            found, n = np.unique(tokens_of(batch.column("text"))[0], return_counts=True)
             keys, counts = add_up(np.append(keys, found), np.append(counts, n))
         yield pack(_bucket(keys, buckets), {"key": keys, "n": counts})
 
-    buckets = bucket_count(texts.sparkSession)
-    return texts.select("text").mapInArrow(count, "bucket long, key array<long>, n array<long>")
-
+    def total(rows: pa.Table) -> pa.Table:
+        words, n = add_up(*unpack(rows, "key", "n"))
+        return pa.table({"word": words, "n": n})
 
-def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (mix((keys & -SLOTS).view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    return texts.mapInArrow(count, "bucket long, key array<long>, n array<long>").groupBy("bucket").applyInArrow(
+        total, "word long, n long")
 
 
 @dataclass(frozen=True)
 class Table:
     """Words in order, with their counts and classes."""
 
-    words: np.ndarray
+    words: Broadcast  # sent to every executor once, for all stages
     counts: np.ndarray
     own: np.ndarray
 
-    @classmethod
-    def collect(cls, rows: DataFrame) -> Table:
-        found = rows.select("word", "n", "class").toArrow()
-        words, counts, own = (found.column(i).to_numpy().astype(np.int64) for i in range(3))
-        order = np.argsort(words)
-        return cls(words[order], counts[order], own[order])
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Where ``words`` are in the table; -1 for those that are not here."""
+        held = self.words.value
+        if not len(held):
+            return np.full(len(words), -1)
+        at = np.minimum(np.searchsorted(held, words), len(held) - 1)
+        return np.where(held[at] == words, at, -1)
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Classes and counts of ``words``; -1 and 0 for those that are not here."""
-        if not len(self.words):
-            return np.full(len(words), -1), np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        here = self.words[at] == words
-        return np.where(here, self.own[at], -1), np.where(here, self.counts[at], 0)
+        at = self.places(words)
+        if not len(self.counts):
+            return at, np.zeros(len(words), np.int64)
+        return np.where(at >= 0, self.own[at].astype(np.int64), -1), np.where(at >= 0, self.counts[at].astype(np.int64), 0)
 
 
 @dataclass(frozen=True)
@@ -148,6 +157,14 @@ class ClassModel:
         return int(self.joint.sum())
 
 
+def neighbours(batches, end: int):
+    """Places of words and of the words before them, from rows of texts as places; ``end`` is that of END."""
+    for batch in batches:
+        places = batch.column("places").flatten().to_numpy()
+        for low in range(0, len(places), BLOCK):
+            yield places[low:low + BLOCK], np.append(places[low - 1] if low else end, places[low:low + BLOCK - 1])[:len(places) - low]
+
+
 def with_classes(pairs: DataFrame, table: Table, others: DataFrame) -> DataFrame:
     """``pairs`` (a, b and others) with classes and counts of both words; class -1 for unseen ones."""
     def look_up(batches):
@@ -173,63 +190,76 @@ def with_classes(pairs: DataFrame, table: Table, others: DataFrame) -> DataFrame
 def fit_classes(docs: DataFrame, core_words: int = CORE_WORDS, classes: int = CLASSES,
                 table_words: int = TABLE_WORDS) -> ClassModel:
     """Learn from all rows of ``docs`` (text)."""
-    texts, buckets = docs.select("text"), bucket_count(docs.sparkSession)
+    texts, context = docs.select("text"), docs.sparkSession.sparkContext
+    counted = stage(count_words(texts), "words")
+    # Different counts are few: their sum is at most that of the tokens.
+    by_count = counted.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toArrow()
+    up_to = np.cumsum(by_count.column("words").to_numpy())
+    some_rarer = len(up_to) > 0 and int(up_to[-1]) > table_words
+    fitting = int(np.searchsorted(up_to, table_words, "right"))
+    least = int(by_count.column("n")[fitting].as_py()) + 1 if some_rarer else 0
+    rarer = F.expr(f"n < {least} and word != {END}")
+
+    held = counted.where(~rarer).toArrow()
+    words, n = (held.column(i).to_numpy().astype(np.int64) for i in range(2))
+    order = np.argsort(words)
+    words, n = words[order], n[order]
+    sent_words = context.broadcast(words)
+    table = Table(sent_words, n.astype(np.min_scalar_type(n.max(initial=0))), np.zeros(len(words), np.uint8))
+    end = int(np.searchsorted(words, END))
 
-    def total(rows: pa.Table) -> pa.Table:
-        words, n = add_up(*unpack(rows, "key", "n"))
-        return pa.table({"word": words, "n": n})
+    def place(batches):
+        for batch in chunks(batches):
+            found, _, first = tokens_of(batch.column("text"))
+            yield pa.RecordBatch.from_pydict({"places": pa.ListArray.from_arrays(
+                pa.array(first.astype(np.int32)), pa.array(table.places(found).astype(np.int32)))})
 
-    counted = stage(summed(texts, lambda words, before: words).groupBy("bucket").applyInArrow(total, "word long, n long"), "words")
-    top = counted.orderBy(F.desc("n"), "word").limit(table_words).toArrow()
-    words, n = (top.column(i).to_numpy().astype(np.int64) for i in range(2))
-    # The words after the last one of the table, in the order of the table.
-    rarer = F.expr(f"n < {n[-1]} or n = {n[-1]} and word > {words[-1]}") if len(n) == table_words else F.lit(False)
-    some_rarer = not counted.where(rarer).isEmpty()
+    placed = stage(texts.mapInArrow(place, "places array<int>"), "places")
 
-    core = np.sort(words[words != END][:core_words])
-    size = len(core) + 2  # END, all words outside the core, and the core
+    def matrix(of: np.ndarray, size: int) -> np.ndarray:
+        """Counts of neighbours by what ``of`` holds for their places, below ``size``.
 
-    def entries(words):
-        at = np.minimum(np.searchsorted(core, words), max(len(core) - 1, 0))
-        known = core[at] == words if len(core) else np.zeros(len(words), bool)
-        return np.where(words == END, 0, np.where(known, at + 2, 1))
+        Its last entry is for words outside the table; pairs with ``size`` itself are left out.
+        """
+        sent = context.broadcast(of)
 
-    def matrix(of, size: int) -> np.ndarray:
-        """Counts of neighbours by what ``of`` makes of them, below ``size``; pairs with a negative one are left out."""
         def count(batches):
-            sums = np.zeros(size * size, np.int64)
-            for batch in chunks(batches):
-                words, before, _ = tokens_of(batch.column("text"))
-                after = of(words)
-                first = np.append(of(np.array([END])), after[:-1])
-                both = (first >= 0) & (after >= 0)
-                sums += np.bincount(first[both] * size + after[both], minlength=size * size)
+            sums, of = np.zeros(size * size, np.int64), sent.value
+            for after, before in neighbours(batches, end):
+                first, second = of[before].astype(np.int64), of[after].astype(np.int64)
+                both = (first < size) & (second < size)
+                sums += np.bincount(first[both] * size + second[both], minlength=size * size)
             pair = np.flatnonzero(sums)
             yield pa.RecordBatch.from_pydict({"pair": pair, "n": sums[pair]})
 
         # At most size squared rows come back, whatever the corpus holds.
-        found = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        found = placed.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        sent.destroy()
         out = np.zeros(size * size)
         out[found.column("pair").to_numpy()] = found.column("n").to_numpy()
         return out.reshape(size, size)
 
-    pairs = matrix(entries, size)
+    # END, all words outside the core, and the core.
+    frequent = np.lexsort((words, -n))
+    core = np.sort(frequent[words[frequent] != END][:core_words])
+    entries = np.ones(len(words) + 1, np.int16)
+    entries[core] = np.arange(len(core)) + 2
+    entries[end] = 0 if len(words) else 1
+    pairs = matrix(entries, len(core) + 2)
     own = cluster(pairs, min(classes, CLASSES))
     member = np.eye(classes)[own]
     joint = member.T @ pairs @ member
-    order = np.argsort(words)
-    table = Table(words[order], n[order], own[entries(words[order])])
+    table = replace(table, own=own[entries[:-1]].astype(np.uint8))
     others = linked = None
     if some_rarer:
         others = counted.where(rarer).withColumn("class", F.lit(int(own[1])).cast("long"))
-        held = table.words
 
         def with_rarer(batches):
             for batch in chunks(batches):
-                words, before, _ = tokens_of(batch.column("text"))
-                rare = ~np.isin(words, held)
+                found, before, _ = tokens_of(batch.column("text"))
+                rare = table.places(found) < 0
                 use = rare | np.append(False, rare[:-1])
-                yield pa.RecordBatch.from_pydict({"a": before[use], "b": words[use]})
+                yield pa.RecordBatch.from_pydict({"a": before[use], "b": found[use]})
 
         open_pairs = stage(texts.mapInArrow(with_rarer, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("n")), "rare-pairs")
 
@@ -240,10 +270,10 @@ def fit_classes(docs: DataFrame, core_words: int = CORE_WORDS, classes: int = CL
         linked = link(table, others)
 
     for _ in range(ROUNDS):
-        chosen = stage(_choose(texts, table, linked, joint, buckets), "classes")
-        new_table = Table.collect(chosen.where(~rarer))
-        new_others = chosen.where(rarer) if some_rarer else None
-        new = matrix(lambda words: new_table.find(words)[0], classes)
+        fit = _likeness(joint)
+        new_table = replace(table, own=_choose(placed, table, linked, fit, end))
+        new_others = stage(_choose_others(linked, table, fit), "classes") if some_rarer else None
+        new = matrix(np.append(new_table.own, np.uint8(classes)), classes)
         if some_rarer:
             linked = link(new_table, new_others)
             for a, b, uses in linked.groupBy("class_a", "class_b").agg(F.sum("uses_here")).collect():
@@ -263,22 +293,67 @@ def _likelihood(joint: np.ndarray) -> float:
     return sum(sign * float((x * np.log(np.maximum(x, 1))).sum()) for sign, x in ((1, joint), (-1, joint.sum(0)), (-1, joint.sum(1))))
 
 
-def _choose(texts: DataFrame, table: Table, linked: DataFrame | None, joint: np.ndarray, buckets: int) -> DataFrame:
-    """word, n and the class whose neighbours are most like the word's own, for every word.
-
-    ``linked`` has the neighbours outside the table with their classes.
-    """
+def _likeness(joint: np.ndarray) -> np.ndarray:
+    """For every side and class of a neighbour, how much it speaks for each class of the word itself."""
     classes = len(joint)
     expected = np.outer(joint.sum(1), joint.sum(0)) / max(joint.sum(), 1)
     likeness = np.log((joint + 0.1 * expected + 1e-9) / (1.1 * expected + 1e-9))
     fit = np.zeros((SLOTS, classes))
     fit[:classes], fit[CLASSES:CLASSES + classes] = likeness, likeness.T
+    return fit
+
+
+def _choose(placed: DataFrame, table: Table, linked: DataFrame | None, fit: np.ndarray, end: int) -> np.ndarray:
+    """For every word of the table, the class whose neighbours are most like the word's own.
+
+    ``linked`` has the neighbours of which one is outside the table, with their classes.
+    """
+    sent = placed.sparkSession.sparkContext.broadcast(table.own)
 
-    def neighbours(words, before):
-        own = table.find(words)[0]
-        own_before = np.append(table.find(np.array([END]))[0], own[:-1])
-        both = (own >= 0) & (own_before >= 0)
-        return np.append(words[both] | own_before[both], before[both] | (CLASSES + own[both]))
+    def counts(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pack(keys // (SLOTS * GROUP), {"key": keys.astype(np.int32), "n": n.astype(np.int32)})
+
+    def count(batches):
+        own = sent.value
+        for after, before in neighbours(batches, end):
+            both = (after >= 0) & (before >= 0)
+            after, before = after[both], before[both]
+            keys = np.append(after * SLOTS + own[before], before * SLOTS + (own[after] + CLASSES))
+            yield counts(*np.unique(keys, return_counts=True))
+
+    def count_linked(batches):
+        for batch in batches:
+            a, b, own_a, own_b, n = (batch.column(c).to_numpy() for c in ("a", "b", "class_a", "class_b", "uses_here"))
+            keys = np.append(table.places(b) * SLOTS + own_a, table.places(a) * SLOTS + CLASSES + own_b)
+            yield counts(*add_up(keys[keys >= 0], np.append(n, n)[keys >= 0]))
+
+    def best(rows: pa.Table) -> pa.Table:
+        keys, n = unpack(rows, "key", "n")
+        low = int(keys[0]) // (SLOTS * GROUP) * GROUP
+        by_slot = np.bincount(keys - low * SLOTS, n, GROUP * SLOTS).reshape(GROUP, SLOTS)
+        here = np.flatnonzero(by_slot.any(1))
+        return pa.table({"place": here + low, "class": (by_slot[here] @ fit).argmax(1)})
+
+    rows = placed.mapInArrow(count, "bucket long, key array<int>, n array<int>")
+    if linked is not None:
+        rows = rows.unionByName(linked.mapInArrow(count_linked, rows.schema))
+    chosen = rows.groupBy("bucket").applyInArrow(best, "place long, class long").toArrow()
+    sent.destroy()
+    own = table.own.copy()
+    own[chosen.column("place").to_numpy()] = chosen.column("class").to_numpy()
+    return own
+
+
+def _choose_others(linked: DataFrame, table: Table, fit: np.ndarray) -> DataFrame:
+    """word, n and class, chosen in the same way, for every word outside the table."""
+    buckets = bucket_count(linked.sparkSession)
+
+    def send(batches):
+        for batch in batches:
+            a, b, own_a, own_b, n = (batch.column(c).to_numpy() for c in ("a", "b", "class_a", "class_b", "uses_here"))
+            rare = np.append(table.places(b), table.places(a)) < 0
+            keys, n = add_up(np.append(b | own_a, a | (CLASSES + own_b))[rare], np.append(n, n)[rare])
+            yield pack(_bucket(keys, buckets), {"key": keys, "n": n})
 
     def best(rows: pa.Table) -> pa.Table:
         keys, n = add_up(*unpack(rows, "key", "n"))
@@ -292,16 +367,8 @@ def _choose(texts: DataFrame, table: Table, linked: DataFrame | None, joint: np.
             counts[low:high] = by_slot[:, :CLASSES].sum(1)  # every word has one word before it
         return pa.table({"word": words, "n": counts, "class": own})
 
-    sent = summed(texts, neighbours)
-    if linked is not None:
-        def send(batches):
-            for batch in batches:
-                a, b, own_a, own_b, n = (batch.column(c).to_numpy() for c in ("a", "b", "class_a", "class_b", "uses_here"))
-                keys, n = add_up(np.append(b | own_a, a | (CLASSES + own_b)), np.append(n, n))
-                yield pack(_bucket(keys, buckets), {"key": keys, "n": n})
-
-        sent = sent.unionByName(linked.mapInArrow(send, sent.schema))
-    return sent.groupBy("bucket").applyInArrow(best, "word long, n long, class long")
+    return linked.mapInArrow(send, "bucket long, key array<long>, n array<long>").groupBy("bucket").applyInArrow(
+        best, "word long, n long, class long")
 
 
 SUMS = "n_tokens long, n_known long, log_counts double, score double"
