@@ -34,7 +34,7 @@ from touchline.llm.words import chunks, mix, per_text, words_of
 from touchline.session import stage
 
 CORE_WORDS = 1000
-TABLE_WORDS = 8_000_000  # up to 140 MB
+TABLE_WORDS = 4_000_000  # up to 70 MB
 BLOCK = 2_000_000  # words whose neighbours are counted at once
 GROUP = 8192  # words whose classes are chosen at once
 CLASSES = 64
