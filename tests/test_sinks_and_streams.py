@@ -144,3 +144,35 @@ def test_refresh_with_all_rows_rejected_clears_the_partition(spark, small_dir, s
     assert (row.rows_valid, row.rows_rejected, row.rows_loaded, row.status) == (0, 1, 0, "loaded")
     assert read_bronze(spark, root, "players", bronze_schema).count() == 0
     assert read_quarantine(spark, root, "players").count() == 1
+
+
+def test_folders_follow_gameweeks_and_a_load_replaces_only_its_competitions(spark, scratch_dir):
+    schema = ("player_code bigint, player_id bigint, first_name string, second_name string, web_name string, "
+              "team_code bigint, position string, competition string, season string, gw_folder string, "
+              "landed_at timestamp")
+    t0 = dt.datetime(2025, 9, 1)
+
+    def load(*rows):
+        # Made-up player rows: (player, first name, competition, days after the first landing).
+        landed = [(p, p, name, "Lee", "Lee", 5, "Forward", league, "2025-2026", "GW1", t0 + dt.timedelta(days=day))
+                  for p, name, league, day in rows]
+        write_and_check(spark, resolve(spark.createDataFrame(landed, schema), contract("players")), scratch_dir)
+        stored = read_bronze(spark, scratch_dir, "players", bronze_schema) if bronze_schema else read_bronze(spark, scratch_dir, "players")
+        return (sorted((r.player_id, r.first_name, r.competition) for r in stored.collect()),
+                sorted(r.competition for r in read_quarantine(spark, scratch_dir, "players").collect()))
+
+    bronze_schema = None
+    leagues = [f"League {i}" for i in range(20)]
+    kept, rejected = load(*[(i, "Ann", league, 0) for i, league in enumerate(leagues)], (99, None, "League 1", 0))
+    assert len(kept) == 20 and rejected == ["League 1"]
+    bronze_schema = read_bronze_with_keys(spark, scratch_dir, "players").schema
+    folders = [f for f, _, names in os.walk(os.path.join(scratch_dir, "bronze", "players"))
+               if any(n.endswith(".parquet") for n in names)]
+    assert len(folders) == 1
+    # One competition lands again, another comes without a valid row.
+    kept, rejected = load((0, "Bea", "League 0", 1), (2, None, "League 2", 1))
+    assert kept == sorted([(0, "Bea", "League 0")] + [(i, "Ann", league) for i, league in enumerate(leagues) if i not in (0, 2)])
+    assert rejected == ["League 1", "League 2"]
+    # All of them come without a valid row: nothing is left.
+    kept, rejected = load(*[(i, None, league, 2) for i, league in enumerate(leagues)])
+    assert kept == [] and rejected == sorted(leagues)

@@ -30,7 +30,7 @@ from touchline.plans.warehouse import Bronze, Warehouse
 from touchline.session import ensure_checkpoint_dir, stage
 from touchline.sources.contracts import DATASETS, FeedContract, contract
 from touchline.sources.feeds import table_path
-from touchline.sources.sinks import read_bronze, write_partitions
+from touchline.sources.sinks import path_exists, read_bronze, write_partitions
 from touchline.streaming.landings import resolve_landed
 
 STATE_BUCKETS = 64
@@ -77,7 +77,7 @@ def _landings_path(root: str, dataset: str) -> str:
 def _not_superseded(spark: SparkSession, rows: DataFrame, c: FeedContract, root: str) -> DataFrame:
     """Rows of batches at least as new as what was loaded under their replace key."""
     path = _landings_path(root, c.dataset)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return rows
     rk = replace_key(c)
     loaded = spark.read.parquet(path).groupBy(*rk).agg(F.max("landed_at").alias("_loaded"))
@@ -143,7 +143,7 @@ def latest_state_stream(spark: SparkSession, source_dir: str, state_path: str, c
         if batch.isEmpty():
             return
         incoming = batch.withColumn("_bucket", F.pmod(F.xxhash64("match_id"), F.lit(buckets)))
-        if _exists(spark, state_path):
+        if path_exists(spark, state_path):
             touched = incoming.select("_bucket").distinct()
             stored = (spark.read.schema(incoming.schema).parquet(state_path)
                       .join(touched, "_bucket", "left_semi"))
@@ -191,12 +191,6 @@ def league_table_stream(spark: SparkSession, source_dir: str, root: str, teams:
     return run_to_end(feed_stream(spark, source_dir, "matches"), handle, checkpoint)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _is_folder(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
