@@ -145,3 +145,14 @@ def test_shared_match_ids_resolve_like_sequential_loads(spark, small_dir, seed):
     got = res.bronze.select(*cols).toPandas()
     bronze, _ = load_sequentially(feed.toPandas(), c)
     assert _canon(got) == _canon(bronze_frame(bronze, c)[cols])
+
+
+def test_only_rows_that_may_be_repeats_are_shuffled(spark):
+    from touchline.plans.ingest import distinct_rows
+
+    # Made-up rows; nulls in different columns give equal hashes, but the rows differ.
+    rows = [(1, "a", None), (1, "a", None), (1, None, "a"), (2, "b", "c"), (3, None, None), (3, None, None), (3, None, None)]
+    some = distinct_rows(spark.createDataFrame(rows, "id bigint, x string, y string"))
+    assert sorted(map(tuple, some.collect()), key=repr) == sorted(set(rows), key=repr)
+    none = distinct_rows(spark.range(1000).selectExpr("id", "string(id) as x"))
+    assert none.count() == 1000 and "hashpartitioning" not in none._jdf.queryExecution().executedPlan().toString()
