@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.plans import ingest
 from touchline.plans.ingest import ingest_dataset, resolve
 from touchline.sources.contracts import DATASETS, contract
 from touchline.sources.feeds import read_feed
@@ -156,3 +157,20 @@ def test_only_rows_that_may_be_repeats_are_shuffled(spark):
     assert sorted(map(tuple, some.collect()), key=repr) == sorted(set(rows), key=repr)
     none = distinct_rows(spark.range(1000).selectExpr("id", "string(id) as x"))
     assert none.count() == 1000 and "hashpartitioning" not in none._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaned_rows_are_not_written_besides_bronze(spark, monkeypatch):
+    written = {}
+
+    def stage(df, name="stage"):
+        written[name] = df.count()
+        return df
+
+    monkeypatch.setattr(ingest, "stage", stage)
+    schema = ("player_code bigint, player_id bigint, first_name string, second_name string, web_name string, "
+              "team_code bigint, position string, competition string, season string, gw_folder string, landed_at timestamp")
+    rows = [(i, i, "A", "B", "C", 1, "Forward", "Made-up League", "2025-2026", "GW1", T0) for i in range(20)]
+    result = resolve(spark.createDataFrame(rows + rows[:2], schema), contract("players"))
+    assert result.bronze.count() == 20
+    assert result.batches.select("rows_valid", "applied").collect() == [(20, True)]
+    assert max(written.values()) == 2
