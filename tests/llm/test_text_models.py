@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -174,3 +175,16 @@ def test_made_up_words_score_below_real_text(spark):
     model = class_lm.fit_classes(docs.where("doc_id < 100"), core_words=40, classes=8)
     score = {r.doc_id: r.score / r.n_tokens for r in class_lm.score_texts(docs, model).collect()}
     assert max(score[i] for i in range(120, 140)) < min(score[i] for i in range(120))
+
+
+def test_fitting_classes_holds_few_bytes_for_each_word(spark):
+    count = 400_000
+    texts = spark.range(400).selectExpr("concat_ws(' ', transform(sequence(0, 999), i -> concat('w', 1000 * id + i, ' c', i % 40))) AS text")
+    tracemalloc.start()
+    try:
+        model = class_lm.fit_classes(texts, core_words=20, classes=4)
+        kept, peak = (size / count for size in tracemalloc.get_traced_memory())
+    finally:
+        tracemalloc.stop()
+    assert len(model.table.own) == count + 41
+    assert kept < 8 and peak < 30

@@ -40,6 +40,7 @@ GROUP = 8192  # words whose classes are chosen at once
 CLASSES = 64
 SWEEPS = 5
 ROUNDS = 3
+SAME = 255  # marks words that keep their class
 DISCOUNT = 0.75
 SMOOTHING = 10.0
 END = 0  # the end token as a word
@@ -119,6 +120,14 @@ def count_words(texts: DataFrame) -> DataFrame:
         total, "word long, n long")
 
 
+def places_in(held: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where ``words`` are in ``held``, which is in order; -1 for those that are not."""
+    if not len(held):
+        return np.full(len(words), -1)
+    at = np.minimum(np.searchsorted(held, words), len(held) - 1)
+    return np.where(held[at] == words, at, -1)
+
+
 @dataclass(frozen=True)
 class Table:
     """Words in order, with their counts and classes."""
@@ -129,11 +138,7 @@ class Table:
 
     def places(self, words: np.ndarray) -> np.ndarray:
         """Where ``words`` are in the table; -1 for those that are not here."""
-        held = self.words.value
-        if not len(held):
-            return np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(held, words), len(held) - 1)
-        return np.where(held[at] == words, at, -1)
+        return places_in(self.words.value, words)
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Classes and counts of ``words``; -1 and 0 for those that are not here."""
@@ -200,19 +205,25 @@ def fit_classes(docs: DataFrame, core_words: int = CORE_WORDS, classes: int = CL
     least = int(by_count.column("n")[fitting].as_py()) + 1 if some_rarer else 0
     rarer = F.expr(f"n < {least} and word != {END}")
 
-    held = counted.where(~rarer).toArrow()
-    words, n = (held.column(i).to_numpy().astype(np.int64) for i in range(2))
-    order = np.argsort(words)
-    words, n = words[order], n[order]
+    words, n = _in_order(counted.where(~rarer))
     sent_words = context.broadcast(words)
-    table = Table(sent_words, n.astype(np.min_scalar_type(n.max(initial=0))), np.zeros(len(words), np.uint8))
     end = int(np.searchsorted(words, END))
+    # Entries are END, all words outside the core, and the core.  Enough words for it have these counts.
+    counts = by_count.column("n")
+    some = n >= (counts[min(int(np.searchsorted(up_to, core_words + 1)), len(counts) - 1)].as_py() if len(counts) else 0)
+    frequent = np.flatnonzero(some & (words != END))
+    core = np.sort(frequent[np.lexsort((words[frequent], -n[frequent].astype(np.int64)))][:core_words])
+    entries = np.ones(len(words) + 1, np.int16)
+    entries[core] = np.arange(len(core)) + 2
+    entries[end] = 0 if len(words) else 1
+    # From here on only tasks need the words themselves.
+    del words, some, frequent
 
     def place(batches):
         for batch in chunks(batches):
             found, _, first = tokens_of(batch.column("text"))
             yield pa.RecordBatch.from_pydict({"places": pa.ListArray.from_arrays(
-                pa.array(first.astype(np.int32)), pa.array(table.places(found).astype(np.int32)))})
+                pa.array(first.astype(np.int32)), pa.array(places_in(sent_words.value, found).astype(np.int32)))})
 
     placed = stage(texts.mapInArrow(place, "places array<int>"), "places")
 
@@ -239,17 +250,11 @@ def fit_classes(docs: DataFrame, core_words: int = CORE_WORDS, classes: int = CL
         out[found.column("pair").to_numpy()] = found.column("n").to_numpy()
         return out.reshape(size, size)
 
-    # END, all words outside the core, and the core.
-    frequent = np.lexsort((words, -n))
-    core = np.sort(frequent[words[frequent] != END][:core_words])
-    entries = np.ones(len(words) + 1, np.int16)
-    entries[core] = np.arange(len(core)) + 2
-    entries[end] = 0 if len(words) else 1
     pairs = matrix(entries, len(core) + 2)
     own = cluster(pairs, min(classes, CLASSES))
     member = np.eye(classes)[own]
     joint = member.T @ pairs @ member
-    table = replace(table, own=own[entries[:-1]].astype(np.uint8))
+    table = Table(sent_words, n, own.astype(np.uint8)[entries[:-1]])
     others = linked = None
     if some_rarer:
         others = counted.where(rarer).withColumn("class", F.lit(int(own[1])).cast("long"))
@@ -288,6 +293,16 @@ def fit_classes(docs: DataFrame, core_words: int = CORE_WORDS, classes: int = CL
     return ClassModel(table, others, joint, sizes)
 
 
+def _in_order(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Words in order, and their counts as the smallest type that holds them."""
+    held = counted.toArrow()
+    words, n = (held.column(i).to_numpy() for i in range(2))
+    del held
+    n = n.astype(np.min_scalar_type(n.max(initial=0)))
+    order = np.argsort(words)
+    return words[order], n[order]
+
+
 def _likelihood(joint: np.ndarray) -> float:
     """The part of the corpus's log-likelihood that depends on the classes."""
     return sum(sign * float((x * np.log(np.maximum(x, 1))).sum()) for sign, x in ((1, joint), (-1, joint.sum(0)), (-1, joint.sum(1))))
@@ -331,16 +346,21 @@ def _choose(placed: DataFrame, table: Table, linked: DataFrame | None, fit: np.n
         keys, n = unpack(rows, "key", "n")
         low = int(keys[0]) // (SLOTS * GROUP) * GROUP
         by_slot = np.bincount(keys - low * SLOTS, n, GROUP * SLOTS).reshape(GROUP, SLOTS)
-        here = np.flatnonzero(by_slot.any(1))
-        return pa.table({"place": here + low, "class": (by_slot[here] @ fit).argmax(1)})
+        here, own = np.flatnonzero(by_slot.any(1)), np.full(GROUP, SAME, np.uint8)
+        own[here] = (by_slot[here] @ fit).argmax(1)
+        return pa.table({"low": [low], "own": [own.tobytes()]})
 
     rows = placed.mapInArrow(count, "bucket long, key array<int>, n array<int>")
     if linked is not None:
         rows = rows.unionByName(linked.mapInArrow(count_linked, rows.schema))
-    chosen = rows.groupBy("bucket").applyInArrow(best, "place long, class long").toArrow()
+    # One byte per word comes back.
+    chosen = rows.groupBy("bucket").applyInArrow(best, "low long, own binary").toArrow()
     sent.destroy()
     own = table.own.copy()
-    own[chosen.column("place").to_numpy()] = chosen.column("class").to_numpy()
+    for low, group in zip(chosen.column("low").to_pylist(), chosen.column("own").to_pylist()):
+        part = own[low:low + GROUP]
+        new = np.frombuffer(group, np.uint8)[:len(part)]
+        np.copyto(part, new, where=new != SAME)
     return own
 
 
