@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +106,21 @@ def test_reloading_a_gameweek_leaves_no_orphan_player_keys(spark, feeds, scratch
         assert not stored.isEmpty() and stored.join(players, "player_sk", "left_anti").isEmpty()
 
 
+def test_facts_are_stored_at_the_same_time(spark, feeds, scratch_dir, monkeypatch):
+    names = ("matches", "teams", "players", "playermatchstats", "playerstats", "fixtures", "player_gameweek_stats")
+    few = {name: feeds.table(name).where("season = '2025-2026'").limit(20) for name in names}
+    all_begun = Barrier(len(fact_runs.FACT_KEYS), timeout=60)
+
+    def update(fact, root, name, staged=False):
+        all_begun.wait()  # fails if one fact waits for another to be stored
+        return update_fact(fact, root, name, staged)
+
+    monkeypatch.setattr(pipelines, "update_fact", update)
+    reports = []
+    assert pipelines.build_warehouse(spark, Bronze.from_tables(few), scratch_dir, reports=reports).count() == len(Warehouse.MODELS)
+    assert [r.select(F.max("fact")).first()[0] or name for r, name in zip(reports, fact_runs.FACT_KEYS)] == list(fact_runs.FACT_KEYS)
+
+
 def test_recent_form_takes_the_last_matches_by_kickoff(spark):
     # Team 1 wins gameweeks 1 and 2, but the match of gameweek 1 is played last; it rests in gameweek 3.
     rows = [("L", "S", 1, "a", "2025-03-01", 1, 2, 3, 0), ("L", "S", 2, "b", "2025-01-08", 1, 3, 1, 0),
