@@ -70,6 +70,19 @@ def test_only_gameweeks_that_change_are_written(spark, feeds, scratch_dir):
     assert all(r.rows_removed == r.rows_added == 0 for r in update_fact(changed, scratch_dir, FACT).collect())
 
 
+def test_a_value_that_moves_to_an_empty_column_is_a_change(spark, feeds, scratch_dir):
+    fact = _warehouse(feeds).model(FACT).where("season = '2025-2026' and gameweek <= 2").cache()
+    types = dict(fact.dtypes)
+    left, right = next((a, b) for a, b in zip(fact.columns, fact.columns[1:])
+                       if types[a] == types[b] == "double")
+    nothing = F.lit(None).cast("double")
+    update_fact(fact.withColumns({left: F.lit(1.5), right: nothing}), scratch_dir, FACT)
+    moved = fact.withColumns({left: nothing, right: F.lit(1.5)})
+    report = update_fact(moved, scratch_dir, FACT).collect()
+    assert sum(r.rows_removed for r in report) == sum(r.rows_added for r in report) == fact.count() > 0
+    assert _same(read_fact(spark, scratch_dir, FACT), moved.select(*read_fact(spark, scratch_dir, FACT).columns))
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, feeds, scratch_dir):
     fact = _warehouse(feeds).model(FACT).where("season = '2025-2026' and gameweek <= 5").cache()
     update_fact(fact, scratch_dir, FACT)
