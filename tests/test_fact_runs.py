@@ -8,7 +8,7 @@ from threading import Barrier
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.plans import analytics, fact_runs, pipelines
+from touchline.plans import analytics, fact_runs, pipelines, stored_facts
 from touchline.plans.stored_facts import models_path, read_fact, update_fact
 from touchline.plans.warehouse import Bronze, Warehouse, warehouse_from_feeds
 from touchline.sources.sinks import write_partitions
@@ -105,6 +105,18 @@ def test_player_keys_follow_a_snapshot_that_came_later(spark, feeds, scratch_dir
     assert not any(r.keys_changed for r in fact_runs.repair_player_keys(now, scratch_dir, name, season).collect())
 
 
+def test_repairing_keys_writes_no_second_copy_of_the_fact(spark, feeds, scratch_dir, monkeypatch):
+    name, written = "fact_player_gameweek_snapshot", []
+    now = _warehouse(feeds)
+    fact_runs.run_fact(now, scratch_dir, name)
+    stage = stored_facts.stage
+    monkeypatch.setattr(stored_facts, "stage", lambda df, what: written.append(what) or stage(df, what))
+    before = read_fact(spark, scratch_dir, name).count()
+    fact_runs.repair_player_keys(now, scratch_dir, name, "2025-2026")
+    assert written == [f"summary-{name}", f"report-{name}"]
+    assert read_fact(spark, scratch_dir, name).count() == before > 0
+
+
 def test_reloading_a_gameweek_leaves_no_orphan_player_keys(spark, feeds, scratch_dir):
     first = (F.col("season") == "2025-2026") & (F.col("gameweek") == 1)
     names = ("matches", "teams", "players", "playermatchstats", "playerstats", "fixtures", "player_gameweek_stats")
